@@ -7,10 +7,15 @@ the caller decides whether to collect, write or stream it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import holdings as H
 from ..operators import positions as P
+from ..operators import prices as PR
 from ..operators import reports as R
+from ..operators import trading as TR
 from ..sources.market import load_market
 
 
@@ -79,3 +84,136 @@ def companies_with_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def short_positions(spark: SparkSession, root: str) -> DataFrame:
     return R.short_positions(load_market(spark, root))
+
+
+# -- positions at a past moment ------------------------------------------------------------
+
+AS_OF = dt.datetime(2020, 1, 1)
+
+
+def positions_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Holdings from the trades executed before 2020-01-01."""
+    return P.shareholder_positions(load_market(spark, root), as_of=AS_OF)
+
+
+def stock_stats_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Stock statistics at 2020-01-01, with the authorization valid then."""
+    return P.stock_stats(load_market(spark, root), as_of=AS_OF)
+
+
+# -- trading activity ----------------------------------------------------------------------
+
+
+def daily_stock_volume(spark: SparkSession, root: str) -> DataFrame:
+    return TR.daily_stock_volume(load_market(spark, root).trade)
+
+
+def daily_vwap(spark: SparkSession, root: str) -> DataFrame:
+    return TR.daily_vwap(load_market(spark, root).trade)
+
+
+def listing_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return TR.listing_volatility(load_market(spark, root).trade)
+
+
+def trade_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return TR.trade_price_outliers(load_market(spark, root).trade)
+
+
+def self_trades(spark: SparkSession, root: str) -> DataFrame:
+    return TR.self_trades(load_market(spark, root).trade)
+
+
+def round_trip_trades(spark: SparkSession, root: str) -> DataFrame:
+    return TR.round_trip_trades(load_market(spark, root).trade)
+
+
+def late_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return TR.late_bookings(load_market(spark, root).trade)
+
+
+def stale_listings(spark: SparkSession, root: str) -> DataFrame:
+    m = load_market(spark, root)
+    return TR.stale_listings(m.trade, m.stock_listing)
+
+
+def holder_activity(spark: SparkSession, root: str) -> DataFrame:
+    m = load_market(spark, root)
+    return TR.holder_activity(m.trade, m.shareholder)
+
+
+def trade_kinds(spark: SparkSession, root: str) -> DataFrame:
+    m = load_market(spark, root)
+    return TR.trade_kinds(m.trade, m.company)
+
+
+def outstanding_history(spark: SparkSession, root: str) -> DataFrame:
+    m = load_market(spark, root)
+    return TR.outstanding_history(m.trade, m.company)
+
+
+def annual_turnover(spark: SparkSession, root: str) -> DataFrame:
+    m = load_market(spark, root)
+    return TR.annual_turnover(m.trade, m.company)
+
+
+def authorization_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return TR.authorization_breaches(load_market(spark, root))
+
+
+# -- prices and valuation ------------------------------------------------------------------
+
+
+def current_listing_prices(spark: SparkSession, root: str) -> DataFrame:
+    return PR.current_listing_prices(load_market(spark, root))
+
+
+def listing_price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return PR.listing_price_gaps(load_market(spark, root))
+
+
+def price_at_trade_time(spark: SparkSession, root: str) -> DataFrame:
+    return PR.price_at_trade_time(load_market(spark, root))
+
+
+def trade_value_base_currency(spark: SparkSession, root: str) -> DataFrame:
+    return PR.trade_value_base_currency(load_market(spark, root))
+
+
+def position_values(spark: SparkSession, root: str) -> DataFrame:
+    return PR.position_values(load_market(spark, root))
+
+
+def holder_portfolio_value(spark: SparkSession, root: str) -> DataFrame:
+    return PR.holder_portfolio_value(load_market(spark, root))
+
+
+def exchange_monthly_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return PR.exchange_monthly_turnover(load_market(spark, root))
+
+
+def missing_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
+    return PR.missing_conversion_rates(load_market(spark, root))
+
+
+# -- holdings ------------------------------------------------------------------------------
+
+
+def top_holders_per_stock(spark: SparkSession, root: str) -> DataFrame:
+    return H.top_holders_per_stock(load_market(spark, root))
+
+
+def holder_count_per_stock(spark: SparkSession, root: str) -> DataFrame:
+    return H.holder_count_per_stock(load_market(spark, root))
+
+
+def ownership_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return H.ownership_concentration(load_market(spark, root))
+
+
+def reconcile_outstanding(spark: SparkSession, root: str) -> DataFrame:
+    return H.reconcile_outstanding(load_market(spark, root))
+
+
+def cross_holdings(spark: SparkSession, root: str) -> DataFrame:
+    return H.cross_holdings(load_market(spark, root))
