@@ -11,9 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import actions as AC
 from ..operators import holdings as H
 from ..operators import positions as P
 from ..operators import prices as PR
+from ..operators import registry as RG
 from ..operators import reports as R
 from ..operators import trading as TR
 from ..sources.market import load_market
@@ -217,3 +219,76 @@ def reconcile_outstanding(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_holdings(spark: SparkSession, root: str) -> DataFrame:
     return H.cross_holdings(load_market(spark, root))
+
+
+# -- registry changes and corporate actions ------------------------------------------------
+
+
+def _market_and_log(spark: SparkSession, root: str):
+    m = load_market(spark, root)
+    return m, m.change_requests
+
+
+def add_direct_holders(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.add_direct_holders(m, RG.requests_of(log, "add_direct_holder")).outcome
+
+
+def add_companies(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.add_companies(m, RG.requests_of(log, "add_company")).outcome
+
+
+def allocate_shareholder_ids(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.allocate_shareholder_ids(m, log)
+
+
+def delete_direct_holders(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.delete_direct_holders(m, RG.requests_of(log, "delete_direct_holder")).outcome
+
+
+def resolve_company_names(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.resolve_company_names(m, log)
+
+
+def declare_stocks(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.declare_stocks(m, RG.requests_of(log, "declare_stock")).outcome
+
+
+def declare_stocks_unchecked(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.declare_stocks(m, RG.requests_of(log, "declare_stock"), check_existing=False).outcome
+
+
+def list_stocks(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.list_stocks(m, RG.requests_of(log, "list_stock")).outcome
+
+
+def list_stocks_literal(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.list_stocks(m, RG.requests_of(log, "list_stock"), literal=True).outcome
+
+
+def list_stocks_at_price(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return RG.list_stocks_at_price(m, RG.requests_of(log, "list_stock_at_price")).outcome
+
+
+def split_stocks(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return AC.split_stocks(m, RG.requests_of(log, "split_stock")).outcome
+
+
+def split_stocks_literal(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return AC.split_stocks(m, RG.requests_of(log, "split_stock"), literal=True).outcome
+
+
+def reverse_split_stocks(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return AC.reverse_split_stocks(m, RG.requests_of(log, "reverse_split")).outcome
