@@ -15,16 +15,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _key(value: str | None) -> str:
+def normalize_text(value: str | None) -> str:
+    """NFKC, full case folding, trimmed, inner white space collapsed; NULL becomes ''."""
     if not isinstance(value, str):
         return ""
     return " ".join(unicodedata.normalize("NFKC", value).casefold().split())
 
 
-@F.pandas_udf(T.StringType())
-def name_key(names: pd.Series) -> pd.Series:
-    """NFKC, full case folding, trimmed, inner white space collapsed; NULL becomes ''."""
-    return names.map(_key)
+def _name_key_udf():
+    # defined in a closure so the function travels to Python workers by value,
+    # with no need for this package to be installed on the executors
+    def keys(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(v):
+            return " ".join(ud.normalize("NFKC", v).casefold().split()) if isinstance(v, str) else ""
+
+        return names.map(one)
+
+    return F.pandas_udf(keys, T.StringType())
+
+
+def name_key(c: Column) -> Column:
+    """Column of ``normalize_text`` values, computed in Arrow batches."""
+    return _name_key_udf()(c)
 
 
 def timestamp_text(t: Column) -> Column:

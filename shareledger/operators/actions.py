@@ -47,14 +47,14 @@ def _validate(m: Market, requests: DataFrame, stats: DataFrame, rules_after) ->
     return r.withColumn("reason", first_failure(rules_after(r)))
 
 
-def _book(m: Market, accepted: DataFrame, pos: DataFrame, quantity, holder_buys: bool, literal: bool) -> DataFrame:
-    """The new trades for accepted requests, numbered after the highest trade id."""
+def booking_rows(m: Market, accepted: DataFrame, pos: DataFrame, quantity, holder_buys: bool, literal: bool) -> DataFrame:
+    """Unnumbered trades for accepted requests, with ``_holder`` for ordering."""
     held = pos.filter(F.col("shares").isNotNull()).select("stock_id", "shareholder_id", F.col("shares").alias("_pos"))
     iss = issuers(m.company).select("stock_id", "issuer_id")
     rows = accepted.join(held, "stock_id").join(iss, "stock_id")
     counterparty = F.col("stock_id") if literal else F.col("issuer_id")
     holder, other = F.col("shareholder_id"), counterparty
-    rows = rows.select(
+    return rows.select(
         "request_id", "stock_id",
         F.col("requested_at").alias("transaction_time"),
         round_to(quantity, 6).alias("shares"),
@@ -62,23 +62,54 @@ def _book(m: Market, accepted: DataFrame, pos: DataFrame, quantity, holder_buys:
         (other if holder_buys else holder).cast("long").alias("seller_id"),
         F.col("shareholder_id").alias("_holder"),
     )
-    order = ["request_id", "_holder"]
+
+
+def number_trades(m: Market, rows: DataFrame) -> DataFrame:
+    """Trade ids after the highest existing one, in (request_id, holder) order."""
     numbered = allocate_ids(
-        rows, highest(m.trade, "trade_id"), "trade_id", order,
+        rows, highest(m.trade, "trade_id"), "trade_id", ["request_id", "_holder"],
         bucket_keys=[F.col("request_id"), F.floor(F.col("_holder") / BUCKET)],
     )
     return numbered.select(*ACTION_COLUMNS)
 
 
-def _apply(m: Market, r: DataFrame, pos: DataFrame, quantity, holder_buys: bool, literal: bool) -> Change:
-    accepted = r.filter(F.col("reason").isNull()).select("request_id", "requested_at", "stock_id", "factor")
-    booked = _book(m, accepted, pos, quantity, holder_buys, literal)
+def append_trades(m: Market, booked: DataFrame) -> Market:
+    """The market with booked off-exchange, unpriced trades appended to the ledger."""
     new_trades = booked.select(
         "trade_id", "stock_id", "transaction_time", "shares",
         F.lit(None).alias("stock_ex_id"), F.lit(None).alias("price_total"), "buyer_id", "seller_id",
     )
-    market = m.replace(trade=m.trade.unionByName(_conform(new_trades, "trade")))
-    return Change(booked, market, r.select("request_id", "reason"))
+    return m.replace(trade=m.trade.unionByName(_conform(new_trades, "trade")))
+
+
+def _apply(m: Market, r: DataFrame, pos: DataFrame, quantity, holder_buys: bool, literal: bool) -> Change:
+    accepted = r.filter(F.col("reason").isNull()).select("request_id", "requested_at", "stock_id", "factor")
+    booked = number_trades(m, booking_rows(m, accepted, pos, quantity, holder_buys, literal))
+    return Change(booked, append_trades(m, booked), r.select("request_id", "reason"))
+
+
+def split_quantity():
+    """Shares each holder buys in a split: ``position * (factor - 1)``."""
+    return F.col("_pos") * (F.col("factor") - 1)
+
+
+def reverse_quantity():
+    """Shares each holder sells in a reverse split: ``position * (1 - factor)``."""
+    return F.col("_pos") * (1 - F.col("factor"))
+
+
+def requested_state(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Positions and stock statistics restricted to the stocks named in ``requests``."""
+    return _requested_state(m, requests.select("stock_id").distinct())
+
+
+def checked_splits(m: Market, requests: DataFrame, stats: DataFrame, literal: bool = False) -> DataFrame:
+    """Split requests with ``reason`` (NULL when accepted)."""
+    return _validate(m, requests, stats, split_rules(literal))
+
+
+def checked_reverse_splits(m: Market, requests: DataFrame, stats: DataFrame) -> DataFrame:
+    return _validate(m, requests, stats, reverse_split_rules)
 
 
 def split_rules(literal: bool):
@@ -130,11 +161,11 @@ def split_stocks(m: Market, requests: DataFrame, literal: bool = False) -> Chang
     """
     pos, stats = _requested_state(m, requests.select("stock_id").distinct())
     r = _validate(m, requests, stats, split_rules(literal))
-    return _apply(m, r, pos, F.col("_pos") * (F.col("factor") - 1), holder_buys=True, literal=literal)
+    return _apply(m, r, pos, split_quantity(), holder_buys=True, literal=literal)
 
 
 def reverse_split_stocks(m: Market, requests: DataFrame) -> Change:
     """Book a sale of ``position * (1 - factor)`` to the issuer for every holder."""
     pos, stats = _requested_state(m, requests.select("stock_id").distinct())
     r = _validate(m, requests, stats, reverse_split_rules)
-    return _apply(m, r, pos, F.col("_pos") * (1 - F.col("factor")), holder_buys=False, literal=False)
+    return _apply(m, r, pos, reverse_quantity(), holder_buys=False, literal=False)

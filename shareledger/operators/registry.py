@@ -221,12 +221,22 @@ def _rate(m: Market) -> DataFrame:
     )
 
 
+LISTING_COLUMNS = ["request_id", "status", "reason", "stock_id", "stock_ex_id", "stock_symbol", "price", "time_start"]
+
+
 def list_stocks(m: Market, requests: DataFrame, literal: bool = False) -> Change:
     """List stocks on exchanges with an open price converted into the exchange's currency.
 
     ``price = round(starting_price * rate, 2)``. With ``literal`` the price and the rate
     are each first rounded to two places and values of 10000 or more are rejected.
     """
+    checked = checked_listings(m, requests, literal)
+    outcome = checked.select("request_id", "status", "reason", "stock_id", "stock_ex_id", "stock_symbol", "price")
+    return Change(outcome, add_listings(m, checked.filter(F.col("status") == "accepted")))
+
+
+def checked_listings(m: Market, requests: DataFrame, literal: bool = False) -> DataFrame:
+    """Listing requests by stock and exchange id, checked; columns ``LISTING_COLUMNS``."""
     req = requests.select("request_id", "requested_at", "stock_id", "stock_ex_id", "stock_symbol")
     co = m.company.filter(F.col("stock_id").isNotNull()).select(
         "stock_id", F.col("starting_price").alias("_price"), F.col("currency_id").alias("_from"), F.lit(True).alias("_known")
@@ -257,30 +267,35 @@ def list_stocks(m: Market, requests: DataFrame, literal: bool = False) -> Change
         rules.append(("overflow", (F.abs(F.round(F.col("_rate"), 2)) < 10000) & (F.abs(F.round(F.col("_price"), 2)) < 10000)))
     r = r.withColumn("reason", first_failure(rules))
     ok = F.col("reason").isNull()
-    outcome = r.select(
+    return r.select(
         "request_id",
         F.when(ok, "accepted").otherwise("rejected").alias("status"),
         "reason", "stock_id", "stock_ex_id", "stock_symbol",
         F.when(ok, price).alias("price"),
-        "requested_at",
+        F.when(ok, F.col("requested_at")).alias("time_start"),
     )
-    return Change(outcome.drop("requested_at"), _add_listings(m, outcome.filter(F.col("status") == "accepted"), "requested_at"))
 
 
-def _add_listings(m: Market, accepted: DataFrame, start_col: str) -> Market:
+def add_listings(m: Market, accepted: DataFrame) -> Market:
+    """Append listings and their open prices for accepted listing rows (``LISTING_COLUMNS``)."""
     return m.replace(
         stock_listing=_append(m, "stock_listing", accepted.select("stock_id", "stock_ex_id", "stock_symbol")),
         stock_price=_append(
             m, "stock_price",
-            accepted.select(
-                "stock_id", "stock_ex_id", "price", F.col(start_col).alias("time_start"), F.lit(None).alias("time_end")
-            ),
+            accepted.select("stock_id", "stock_ex_id", "price", "time_start", F.lit(None).alias("time_end")),
         ),
     )
 
 
 def list_stocks_at_price(m: Market, requests: DataFrame) -> Change:
     """List a company's stock on an exchange, both found by exact name, at a given price from midnight."""
+    checked = checked_listings_at_price(m, requests)
+    outcome = checked.select("request_id", "status", "reason", "stock_id", "stock_ex_id", "price", "time_start")
+    return Change(outcome, add_listings(m, checked.filter(F.col("status") == "accepted")))
+
+
+def checked_listings_at_price(m: Market, requests: DataFrame) -> DataFrame:
+    """Listing requests by company and exchange name, checked; columns ``LISTING_COLUMNS``."""
     req = requests.select("request_id", "requested_at", "company_name", "exchange_name", "stock_symbol", "price")
     r = resolve_keys(req, m.company, ["company_name"], ["name"], "company_id", "company")
     r = resolve_keys(r, m.stock_exchange, ["exchange_name"], ["name"], "stock_ex_id", "exchange")
@@ -305,15 +320,13 @@ def list_stocks_at_price(m: Market, requests: DataFrame) -> Change:
         ]),
     )
     ok = F.col("reason").isNull()
-    outcome = r.select(
+    return r.select(
         "request_id",
         F.when(ok, "accepted").otherwise("rejected").alias("status"),
         "reason",
         F.when(ok, F.col("_pair_stock")).alias("stock_id"),
         F.when(ok, F.col("stock_ex_id")).alias("stock_ex_id"),
+        "stock_symbol",
         F.when(ok, F.col("price")).alias("price"),
         F.when(ok, midnight(F.col("requested_at"))).alias("time_start"),
-        "stock_symbol",
     )
-    market = _add_listings(m, outcome.filter(ok), "time_start")
-    return Change(outcome.drop("stock_symbol"), market)

@@ -10,15 +10,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import actions as AC
+from ..operators import changes as CH
 from ..operators import holdings as H
 from ..operators import positions as P
 from ..operators import prices as PR
+from ..operators import quality as Q
 from ..operators import registry as RG
 from ..operators import reports as R
 from ..operators import trading as TR
-from ..sources.market import load_market
+from ..session import run_folder
+from ..sources.market import load_market, table_path
+from ..sources.schema import MARKET_TABLES
 
 
 def shareholder_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -292,3 +297,53 @@ def split_stocks_literal(spark: SparkSession, root: str) -> DataFrame:
 def reverse_split_stocks(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
     return AC.reverse_split_stocks(m, RG.requests_of(log, "reverse_split")).outcome
+
+
+# -- the whole change log ------------------------------------------------------------------
+
+
+def change_request_validation(spark: SparkSession, root: str) -> DataFrame:
+    m, log = _market_and_log(spark, root)
+    return CH.change_request_validation(m, log)
+
+
+def apply_change_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the change log and write the new snapshot; returns its row count per table.
+
+    The snapshot goes to a fresh folder under the session's checkpoint folder, so the
+    returned counts are read from the written tables, not recomputed from the plan.
+    """
+    m, log = _market_and_log(spark, root)
+    change = CH.apply_change_requests(m, log)
+    folder = run_folder(spark, "apply_change_requests")
+    change.market.write(folder)
+    change.outcome.write.parquet(table_path(folder, "change_outcome"))
+    written = load_market(spark, folder)
+    counts = None
+    for name in MARKET_TABLES:
+        c = written.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
+
+
+# -- data quality ---------------------------------------------------------------------------
+
+
+def trade_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return Q.trade_ingest(load_market(spark, root))
+
+
+def trade_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return Q.trade_quarantine(load_market(spark, root))
+
+
+def snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
+    return Q.snapshot_validation(load_market(spark, root))
+
+
+def company_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return Q.company_name_collisions(load_market(spark, root).company)
+
+
+def direct_holder_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return Q.direct_holder_duplicates(load_market(spark, root).direct_holder)
