@@ -22,6 +22,8 @@ from ..operators import registry as RG
 from ..operators import reports as R
 from ..operators import trading as TR
 from ..session import run_folder
+from ..sources.positions_table import PositionsTable
+from ..streaming import streams as ST
 from ..sources.market import load_market, table_path
 from ..sources.schema import MARKET_TABLES
 
@@ -347,3 +349,58 @@ def company_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def direct_holder_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return Q.direct_holder_duplicates(load_market(spark, root).direct_holder)
+
+
+# -- streams over the ledger --------------------------------------------------------------
+# Each job streams the snapshot's trade files to completion (available-now trigger) with
+# its checkpoint and output in a fresh folder under the session's checkpoint folder, and
+# returns the table the stream maintains.
+
+
+def _stream_run(spark: SparkSession, name: str) -> ST.StreamRun:
+    return ST.StreamRun.under(run_folder(spark, name))
+
+
+def positions_stream(spark: SparkSession, root: str) -> DataFrame:
+    run = _stream_run(spark, "positions_stream")
+    ST.positions_stream(spark, root, run)
+    return ST.read_positions(load_market(spark, root), run)
+
+
+def daily_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    run = _stream_run(spark, "daily_volume_stream")
+    ST.daily_volume_stream(spark, root, run)
+    return ST.read_snapshot(spark, run, ST.DAILY)
+
+
+def exchange_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
+    run = _stream_run(spark, "exchange_hourly_stream")
+    ST.exchange_hourly_stream(spark, root, run)
+    return ST.read_snapshot(spark, run, ST.HOURLY)
+
+
+def large_trade_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    run = _stream_run(spark, "large_trade_alerts_stream")
+    ST.large_trade_alerts_stream(load_market(spark, root), root, run)
+    return ST.read_alerts(spark, run)
+
+
+def holder_trading_sessions(spark: SparkSession, root: str) -> DataFrame:
+    run = _stream_run(spark, "holder_trading_sessions")
+    ST.holder_sessions_stream(spark, root, run)
+    return ST.read_snapshot(spark, run, ST.SESSIONS)
+
+
+# -- incremental positions ------------------------------------------------------------------
+
+MERGE_FROM = dt.datetime(2024, 1, 1)
+
+
+def positions_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Build the positions table from trades before 2024-01-01, then merge in the later ones."""
+    m = load_market(spark, root)
+    table = PositionsTable(spark, run_folder(spark, "positions_incremental_merge"))
+    before = F.col("transaction_time") < F.lit(MERGE_FROM).cast("timestamp_ntz")
+    table.merge(m.trade.filter(before))
+    table.merge(m.trade.filter(~before))
+    return table.positions(m.shareholder, m.company)

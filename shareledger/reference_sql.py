@@ -9,12 +9,22 @@ from __future__ import annotations
 
 from importlib import resources
 
+#: queries that maintain, incrementally or from a stream, the result of a batch query
+SAME_RESULT_AS = {
+    "positions_stream": "shareholder_positions",
+    "positions_incremental_merge": "shareholder_positions",
+    "daily_volume_stream": "daily_stock_volume",
+    "large_trade_alerts_stream": "large_trades",
+}
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to SQL text, for every ``.sql`` file shipped with the operators."""
     folder = resources.files("shareledger.operators") / "sql"
-    return {
+    sql = {
         p.name[: -len(".sql")]: p.read_text(encoding="utf-8")
         for p in folder.iterdir()
         if p.name.endswith(".sql")
     }
+    sql.update({name: sql[batch] for name, batch in SAME_RESULT_AS.items()})
+    return sql
