@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import actions as AC
+from ..operators import approx as AP
 from ..operators import changes as CH
 from ..operators import holdings as H
+from ..operators import models as MD
+from ..operators import ownership as OW
 from ..operators import positions as P
 from ..operators import prices as PR
 from ..operators import quality as Q
@@ -404,3 +407,52 @@ def positions_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     table.merge(m.trade.filter(before))
     table.merge(m.trade.filter(~before))
     return table.positions(m.shareholder, m.company)
+
+
+# -- sketches and samples -------------------------------------------------------------------
+
+
+def approx_distinct_holders_per_stock(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_distinct_holders_per_stock(load_market(spark, root).trade)
+
+
+def approx_trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_trade_size_quantiles(load_market(spark, root).trade)
+
+
+def approx_heavy_hitter_holders(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_heavy_hitter_holders(load_market(spark, root).trade)
+
+
+def approx_daily_distinct_traders(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_daily_distinct_traders(load_market(spark, root).trade)
+
+
+def trade_sample_per_stock(spark: SparkSession, root: str) -> DataFrame:
+    return AP.trade_sample_per_stock(load_market(spark, root).trade)
+
+
+# -- ownership graph ------------------------------------------------------------------------
+
+
+def control_chains(spark: SparkSession, root: str) -> DataFrame:
+    return OW.control_chains(load_market(spark, root))
+
+
+def cross_holding_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return OW.cross_holding_cycles(load_market(spark, root))
+
+
+def ultimate_ownership(spark: SparkSession, root: str) -> DataFrame:
+    return OW.ultimate_ownership(load_market(spark, root))
+
+
+# -- models -------------------------------------------------------------------------------
+
+
+def fat_finger_trade_scores(spark: SparkSession, root: str) -> DataFrame:
+    return MD.fat_finger_trade_scores(load_market(spark, root))
+
+
+def holder_segments(spark: SparkSession, root: str) -> DataFrame:
+    return MD.holder_segments(load_market(spark, root))
