@@ -57,3 +57,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), job, uuid.uuid4().hex)
+
+
+class Scratch:
+    """Numbered Parquet tables in one fresh folder under the checkpoint root.
+
+    Iterative jobs write each round here and read it back, which cuts the lineage
+    and lets the planner size the next round from the files.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self._n = 0
+
+    def settle(self, df):
+        self._n += 1
+        path = os.path.join(self.folder, f"t{self._n:05d}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
