@@ -9,6 +9,7 @@ are set by the deployment; the jobs never assume a local file system.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,7 +52,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Required for durable state: stream checkpoints, written snapshots, iteration rounds.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # one machine: a local folder is reachable by every executor thread
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shareledger-ck-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder every executor can reach")
     return root
