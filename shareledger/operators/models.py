@@ -18,6 +18,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import Scratch
 from ..sources.market import Market
 from .ledger import flows, unique_trades
 from .positions import net_positions, present_positions
@@ -109,7 +110,9 @@ def holder_features(m: Market) -> DataFrame:
 
 def holder_segments(m: Market, k: int = 5, seed: int = 7) -> DataFrame:
     """(shareholder_id, type, segment, features...): k-means segments of standardized features."""
-    feats = holder_features(m)
+    # the scaler fit, the k-means passes and the final labelling all read the features:
+    # write them once instead of re-aggregating the ledger for each pass
+    feats = Scratch(m.spark, "holder_segments").settle(holder_features(m))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
