@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import percent
 from ..functions.text import month_minutes_text, timestamp_text
+from ..session import Scratch
 from ..sources.market import Market
 from .ledger import exchange_rates, flows, issuers, unique_trades
 from .positions import net_positions, open_authorizations, present_positions, stats_from_flows
 
 
 def _positions_and_stats(m: Market) -> tuple[DataFrame, DataFrame]:
-    fl = flows(m.trade)
+    """Positions and stock statistics from one pass over the ledger.
+
+    The per-(holder, stock) flows are written once to the run's scratch folder and
+    both tables are derived from them, so the ledger is scanned and de-duplicated once.
+    """
+    fl = Scratch(m.spark, "flows").settle(flows(m.trade))
     pos = present_positions(net_positions(fl), m.shareholder, m.company)
     stats = stats_from_flows(fl, m.company, open_authorizations(m.shares_authorized))
     return pos, stats
