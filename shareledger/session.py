@@ -9,7 +9,6 @@ are set by the deployment; the jobs never assume a local file system.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,19 +47,15 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
+    """The shared folder for tables that jobs write: ``spark.checkpoint.dir``, else the warehouse.
 
-    Required for durable state: stream checkpoints, written snapshots, iteration rounds.
+    Holds stream checkpoints, written snapshots and the rounds of iterative jobs.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
-        # one machine: a local folder is reachable by every executor thread
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shareledger-ck-"))
-        root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder every executor can reach")
-    return root
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_runs")
+    )
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
