@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shareledger.llm import decontamination, language_id, line_dedup, mixing, quality, simhash, substring_dedup
+from shareledger.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +75,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without lines that an earlier document holds, and the offsets of what was removed."""
     return substring_dedup.remove_repeated_units(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of nine of ten folds of the corpus."""
+    docs = _table(spark, folder, "documents")
+    scores = language_model.score_documents(docs, language_model.count_model(docs.where(_fold(10) != 0)))
+    return scores.select(
+        "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats strings of 50 bytes from earlier documents."""
+    found = suffix_dedup.remove_earlier_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -90,22 +90,37 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return h ^ (h >> np.uint64(33))
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        h = h ^ (h >> np.uint64(33))
+        h *= np.uint64(factor)
+    h ^= h >> np.uint64(33)
+    return h
 
 
-def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, from prefix sums of a polynomial hash."""
+def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of a polynomial hash up to each byte, and the factors that make it independent of position."""
     room = SLICE_BYTES
     while room < len(data) + 1:
         room *= 2
     powers, inverses = _powers(room)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    return sums, inverses
+
+
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range."""
+    sums, inverses = _prefix_sums(data)
     return mix((sums[end] - sums[start]) * inverses[start] + (end - start).astype(np.uint64))
 
 
+def hash_windows(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` bytes, by position of the first; as ``hash_ranges`` gives."""
+    sums, inverses = _prefix_sums(data)
+    n = max(0, len(data) - length + 1)
+    return mix((sums[length : length + n] - sums[:n]) * inverses[:n] + np.uint64(length))
+
+
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive values, by position of the first."""
     n = max(0, len(hashes) - length + 1)
