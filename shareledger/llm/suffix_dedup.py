@@ -29,6 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ from shareledger.session import Scratch
 
 LENGTH = 50
 PIECE = 20
+#: text that shares a suffix array; sorting takes some hundred bytes of memory for each
+SORTED_BYTES = 1 << 18
 _REACH = LENGTH - PIECE + 1  # pieces in a string
 _PLACE = np.uint64((1 << 30) - 1)
 
@@ -127,6 +130,15 @@ def equal_strings(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return [out[e - s : e - LENGTH + 1] for s, e in zip(sizes.tolist(), ends.tolist())]
 
 
+def _together(anchor: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut rows in order of ``anchor`` into parts of about ``SORTED_BYTES``; an anchor stays in one part."""
+    begin, bytes_before = 0, np.r_[0, np.cumsum(sizes)]
+    for end in [*(np.flatnonzero(np.diff(anchor)) + 1).tolist(), len(anchor)]:
+        if end > begin and (bytes_before[end] - bytes_before[begin] >= SORTED_BYTES or end == len(anchor)):
+            yield begin, end
+            begin = end
+
+
 def _doc_ids(batch: pa.RecordBatch) -> np.ndarray:
     return batch["doc_id"].fill_null(np.iinfo(np.int64).min + 1).to_numpy()
 
@@ -212,16 +224,21 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
             ], ["shard", "anchor", "text", "doc", "bytes"])
 
     def write_strings(table: pa.Table) -> pa.Table:
-        text, doc = table["text"].to_numpy().view(np.uint64), table["doc"].to_numpy()
-        once = _first_of([text, doc])  # in order of text
-        least = equal_strings(table["bytes"].take(pa.array(once)).to_pylist(), doc[once])
-        earlier = [k for k, (found, own) in enumerate(zip(least, doc[once].tolist())) if found.min() < own]
-        begin = np.cumsum([0, *(len(least[k]) for k in earlier)])
+        anchor, text, doc = (table[c].to_numpy() for c in ("anchor", "text", "doc"))
+        once = _first_of([anchor, text, doc])
+        anchor, text, doc = anchor[once], text[once].view(np.uint64), doc[once]
+        found, least = [], [np.zeros(0, np.int64)]
+        for a, b in _together(anchor, pc.binary_length(table["bytes"]).to_numpy()[once]):
+            first = equal_strings(table["bytes"].take(pa.array(once[a:b])).to_pylist(), doc[a:b])
+            earlier = [k for k, docs_there in enumerate(first) if docs_there.min() < doc[a + k]]
+            found += [a + k for k in earlier]
+            least += [first[k] for k in earlier]
+        begin, order = np.cumsum([len(x) for x in least])[:-1], np.argsort(text[found], kind="stable")
         shard = table["shard"][0].as_py()
-        save(folder, f"docs-{shard}", np.concatenate([np.zeros(0, np.int64), *(least[k] for k in earlier)]))
-        save(folder, f"string-value-{shard}", begin[:-1])
-        save(folder, f"string-{shard}", text[once][earlier])
-        return pa.table({"n": [len(earlier)]})
+        save(folder, f"docs-{shard}", np.concatenate(least))
+        save(folder, f"string-value-{shard}", begin[order])
+        save(folder, f"string-{shard}", text[found][order])
+        return pa.table({"n": [len(found)]})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, string = HashTable(folder, "first", shards), HashTable(folder, "string", shards)
