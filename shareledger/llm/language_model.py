@@ -104,7 +104,10 @@ def pair_key(before: np.ndarray, now: np.ndarray) -> np.ndarray:
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 0, 1, 2 and more, from how many keys have counts 1 to 4."""
+    """What is taken off counts of 0, 1, 2 and more, from how many keys have counts 1 to 4.
+
+    Small corpora can give discounts below nothing or above the count; these are kept inside.
+    """
     n1, n2, n3, n4 = (float(n) for n in seen)
     y = n1 / (n1 + 2 * n2) if n1 else 0.0
     off = [k - (k + 1) * y * more / n if n else 0.5 * k for k, n, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
