@@ -54,17 +54,14 @@ def search_segment(x: np.ndarray, ids: np.ndarray, queries: np.ndarray, pivots:
     """Per query: positions of the ``k`` nearest of the reranked rows of ``x``, and their distances."""
     order = pivot_order(x, pivots)
     length = order.shape[1]
-    by_pivot = np.argsort(order.ravel(), kind="stable")
-    rows, places = by_pivot // length, by_pivot % length
-    lists = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
+    # the inverted files side by side: for each pivot, how many places before the end each row has it
+    posted = np.zeros((len(pivots), len(x)), np.int16)
+    posted[order, np.arange(len(x))[:, None]] = length - np.arange(length)
     most = min(len(x), max(LEAST_RERANKED, int(RERANKED * len(x))))
     out = []
     for query, near in zip(queries, pivot_order(queries, pivots)):
         # footrule = length * (length + 1) - 2 * shared, where absent pivots count as last
-        shared = np.zeros(len(x), np.int64)
-        for place, pivot in enumerate(near.tolist()):
-            posted = slice(lists[pivot], lists[pivot + 1])
-            shared[rows[posted]] += length - np.maximum(places[posted], place)
+        shared = np.minimum(posted[near], (length - np.arange(length, dtype=np.int16))[:, None]).sum(0, dtype=np.int32)
         some = np.argpartition(-shared, most - 1)[:most]
         distance = np.sqrt(((x[some] - query) ** 2).sum(1))
         best = np.lexsort((ids[some], distance))[:k]

@@ -8,7 +8,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def made_up_rows(seed: int = 1, n: int = 120) -> list[tuple]:
     rng = random.Random(seed)
     words = {"en": ["the", "and", "thing", "house", "were", "which", "with"], "fr": ["le", "où", "être", "maison", "qui", "avec", "très"]}
-    passage = "\n".join(" ".join(rng.choice(words["en"]) + str(rng.randrange(50)) for _ in range(12)) for _ in range(24))
+    passage = "\n".join(" ".join(rng.choice(words["en"]) + str(rng.randrange(50)) for _ in range(12)) for _ in range(60))
     rows = []
     for i in range(n):
         lang = "en" if i % 3 else "fr"
