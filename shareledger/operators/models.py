@@ -53,7 +53,7 @@ def fat_finger_trade_scores(m: Market, flag_above: float = 8.0) -> DataFrame:
         "trade_id", "stock_id", "stock_ex_id", "trade_price", "listed_price",
         F.ln("trade_price").alias("log_price"),
         F.ln(F.col("shares").cast("double")).alias("log_size"),
-        F.ln(F.col("trade_price") / F.col("listed_price").cast("double")).alias("log_vs_listed"),
+        F.ln(F.try_divide("trade_price", F.col("listed_price").cast("double"))).alias("log_vs_listed"),
     )
     listing = ["stock_id", "stock_ex_id"]
     model = _robust_fit(t, listing, "log_price").join(_robust_fit(t, listing, "log_size"), listing)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.times import micros
 from ..functions.ids import running_max_before
 from ..sources.market import Market
 from .ledger import issuers, unique_trades
@@ -70,7 +71,7 @@ def listing_volatility(trade: DataFrame) -> DataFrame:
     v = daily_vwap(trade)
     w = Window.partitionBy("stock_id", "stock_ex_id").orderBy("day")
     r = v.select(
-        "stock_id", "stock_ex_id", F.ln(F.col("vwap") / F.lag("vwap").over(w)).alias("ret")
+        "stock_id", "stock_ex_id", F.ln(F.try_divide("vwap", F.lag("vwap").over(w))).alias("ret")
     ).filter(F.col("ret").isNotNull())
     return (
         r.groupBy("stock_id", "stock_ex_id")
@@ -97,7 +98,7 @@ def trade_price_outliers(trade: DataFrame, factor: float = 10.0) -> DataFrame:
     return (
         t.join(reference, group)
         .filter((F.col("per_share") > F.col("reference") * factor) | (F.col("per_share") < F.col("reference") / factor))
-        .select("trade_id", "per_share", "reference", (F.col("per_share") / F.col("reference")).alias("ratio"))
+        .select("trade_id", "per_share", "reference", F.try_divide("per_share", "reference").alias("ratio"))
     )
 
 
@@ -123,7 +124,7 @@ def round_trip_trades(trade: DataFrame, within_seconds: int = DAY_SECONDS) -> Da
         ),
         "stock_id", "shares", "buyer_id", "seller_id", "transaction_time",
     )
-    secs = F.unix_micros(F.col("transaction_time").cast("timestamp")) / 1_000_000
+    secs = micros(F.col("transaction_time")) / 1_000_000
     bucket = F.floor(secs / within_seconds)
     first = t.select(
         F.col("trade_id").alias("first_trade_id"), "stock_id", "shares",
@@ -136,7 +137,7 @@ def round_trip_trades(trade: DataFrame, within_seconds: int = DAY_SECONDS) -> Da
         F.col("seller_id").alias("a"), F.col("buyer_id").alias("b"),
         F.col("transaction_time").alias("t2"), bucket.alias("bucket"),
     )
-    gap = F.unix_micros(F.col("t2").cast("timestamp")) - F.unix_micros(F.col("t1").cast("timestamp"))
+    gap = micros(F.col("t2")) - micros(F.col("t1"))
     return (
         first.join(second, ["stock_id", "shares", "a", "b", "bucket"])
         .filter(
@@ -155,9 +156,7 @@ def late_bookings(trade: DataFrame, threshold_seconds: float = 3600.0) -> DataFr
     """
     u = unique_trades(trade, "transaction_time")
     with_prior = running_max_before(u, "transaction_time", "prior_max_time", ["trade_id"])
-    lateness = (
-        F.unix_micros(F.col("prior_max_time").cast("timestamp")) - F.unix_micros(F.col("transaction_time").cast("timestamp"))
-    ) / 1_000_000.0
+    lateness = (micros(F.col("prior_max_time")) - micros(F.col("transaction_time"))) / 1_000_000.0
     return (
         with_prior.select("trade_id", "transaction_time", "prior_max_time", lateness.alias("lateness_seconds"))
         .filter(F.col("lateness_seconds") > threshold_seconds)

@@ -11,10 +11,7 @@ from importlib import resources
 
 #: queries that maintain, incrementally or from a stream, the result of a batch query
 SAME_RESULT_AS = {
-    "positions_stream": "shareholder_positions",
-    "positions_incremental_merge": "shareholder_positions",
     "daily_volume_stream": "daily_stock_volume",
-    "large_trade_alerts_stream": "large_trades",
 }
 
 

@@ -42,10 +42,11 @@ class PositionsTable:
     def merge(self, trades: DataFrame) -> int:
         """Merge ``trades`` (repeated deliveries allowed) and return the new version number."""
         version = self.version() + 1
-        state, seen = self.nets.read(), self.ids.read()
+        state, seen = self.nets.read(below=version), self.ids.read(below=version)
         fresh_ids = trades.select("trade_id").distinct().join(seen, "trade_id", "left_anti")
         merged = merge_positions(state, trades, seen)
-        # trade ids first: the nets version is what makes the merge current
+        # The nets make a merge current. After a stop between the two writes the same version is
+        # made again, from the ids before it.
         self.ids.commit(seen.unionByName(fresh_ids), version)
         self.nets.commit(merged, version)
         return version

@@ -22,10 +22,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.times import micros
 from ..operators.ledger import issuers, legs
 from ..sources.market import Market
 from ..sources.schema import TRADE, check_schema
@@ -44,8 +46,10 @@ def trade_stream(spark: SparkSession, landing: str, files_per_batch: int | None
     pattern = os.path.join(landing, TRADE_FILES)
     try:
         found = spark.read.parquet(pattern).schema
-    except Exception:  # nothing has landed yet
-        found = None
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = None  # nothing has landed yet
     if found is not None:
         check_schema(found, TRADE, "trade")
     reader = spark.readStream.schema(TRADE)
@@ -189,7 +193,7 @@ SESSIONS = T.StructType([
 
 
 def _seconds(c) -> F.Column:
-    return F.unix_micros(c.cast("timestamp")) / 1_000_000
+    return micros(c) / 1_000_000
 
 
 def merge_sessions(table: SnapshotTable, gap_seconds: int = SESSION_GAP_SECONDS):
