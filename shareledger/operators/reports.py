@@ -14,28 +14,14 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import percent
 from ..functions.text import month_minutes_text, timestamp_text
-from ..session import Scratch
 from ..sources.market import Market
 from .ledger import exchange_rates, flows, issuers, unique_trades
-from .positions import net_positions, open_authorizations, present_positions, stats_from_flows
-
-
-def _positions_and_stats(m: Market) -> tuple[DataFrame, DataFrame]:
-    """Positions and stock statistics from one pass over the ledger.
-
-    The per-(holder, stock) flows are written once to the run's scratch folder and
-    both tables are derived from them, so the ledger is scanned and de-duplicated once.
-    """
-    fl = Scratch(m.spark, "flows").settle(flows(m.trade))
-    pos = present_positions(net_positions(fl), m.shareholder, m.company)
-    stats = stats_from_flows(fl, m.company, open_authorizations(m.shares_authorized))
-    return pos, stats
+from .positions import net_positions, present_positions, shareholder_positions, stock_stats
 
 
 def authorized_utilization(m: Market) -> DataFrame:
     """Per stock statistics row: issuer name and outstanding as a percentage of authorized."""
-    _, stats = _positions_and_stats(m)
-    return stats.join(issuers(m.company), "stock_id").select(
+    return stock_stats(m).join(issuers(m.company), "stock_id").select(
         F.col("issuer_name").alias("name"),
         "current_authorized",
         "total_outstanding",
@@ -48,7 +34,7 @@ def direct_holder_stakes(m: Market) -> DataFrame:
 
     Ordered by last name, first name and issuer name, NULLs last.
     """
-    pos, stats = _positions_and_stats(m)
+    pos, stats = shareholder_positions(m), stock_stats(m)
     people = m.direct_holder.select(
         F.col("direct_holder_id").alias("shareholder_id"), "first_name", "last_name"
     )
@@ -72,7 +58,7 @@ def direct_holder_stakes(m: Market) -> DataFrame:
 
 def institutional_stakes(m: Market) -> DataFrame:
     """Company holdings in other companies' stock, as percentages; equal names are dropped."""
-    pos, stats = _positions_and_stats(m)
+    pos, stats = shareholder_positions(m), stock_stats(m)
     holders = m.company.select(F.col("company_id").alias("shareholder_id"), F.col("name").alias("name_holder"))
     return (
         pos.filter(F.col("type") == "Company")

@@ -1,8 +1,9 @@
 """Runnable jobs: each reads a market snapshot folder and returns its result DataFrame.
 
 Every job takes ``(spark, root)``, where ``root`` holds one Parquet file per table,
-reads the tables with their declared schemas and returns the lazily planned result;
-the caller decides whether to collect, write or stream it.
+reads the tables with their declared schemas and returns the result, which the caller
+collects or writes. Reports are planned lazily; jobs that iterate, stream or write a new
+snapshot do that work first.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from ..operators import prices as PR
 from ..operators import quality as Q
 from ..operators import registry as RG
 from ..operators import reports as R
+from ..operators import tax_lots as TX
 from ..operators import trading as TR
 from ..session import run_folder
 from ..sources.positions_table import PositionsTable
@@ -204,6 +206,14 @@ def exchange_monthly_turnover(spark: SparkSession, root: str) -> DataFrame:
     return PR.exchange_monthly_turnover(load_market(spark, root))
 
 
+def market_value_history(spark: SparkSession, root: str) -> DataFrame:
+    return PR.market_value_history(load_market(spark, root))
+
+
+def sale_cost_basis(spark: SparkSession, root: str) -> DataFrame:
+    return TX.sale_cost_basis(load_market(spark, root))
+
+
 def missing_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
     return PR.missing_conversion_rates(load_market(spark, root))
 
@@ -231,6 +241,11 @@ def cross_holdings(spark: SparkSession, root: str) -> DataFrame:
     return H.cross_holdings(load_market(spark, root))
 
 
+def major_holding_crossings(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a holder rises to or falls below 5% of a stock's outstanding shares."""
+    return H.major_holding_crossings(load_market(spark, root))
+
+
 # -- registry changes and corporate actions ------------------------------------------------
 
 
