@@ -24,11 +24,6 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     return out
 
 
-def split_valid(df: DataFrame, reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
-    """Accepted rows (no reason) and rejected rows (with their reason)."""
-    return df.filter(F.col(reason_col).isNull()), df.filter(F.col(reason_col).isNotNull())
-
-
 def blank_to_null(c: Column) -> Column:
     """Empty strings count as NULL in requests."""
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)

@@ -18,7 +18,7 @@ from ..functions.rules import first_failure
 from ..sources.market import Market
 from .ledger import flows, issuers
 from .positions import net_positions, open_authorizations, present_positions, stats_from_flows
-from .registry import Change, _conform
+from .registry import Change, _added
 
 ACTION_COLUMNS = ["request_id", "trade_id", "stock_id", "transaction_time", "shares", "buyer_id", "seller_id"]
 
@@ -79,7 +79,7 @@ def append_trades(m: Market, booked: DataFrame) -> Market:
         "trade_id", "stock_id", "transaction_time", "shares",
         F.lit(None).alias("stock_ex_id"), F.lit(None).alias("price_total"), "buyer_id", "seller_id",
     )
-    return m.replace(trade=m.trade.unionByName(_conform(new_trades, "trade")))
+    return m.replace(trade=_added("trade", new_trades))
 
 
 def _apply(m: Market, r: DataFrame, pos: DataFrame, quantity, holder_buys: bool, literal: bool) -> Change:
@@ -142,17 +142,6 @@ def reverse_split_rules(r: DataFrame):
     ]
 
 
-def validate_splits(m: Market, requests: DataFrame, literal: bool = False) -> DataFrame:
-    """(request_id, reason) for split requests, against the input snapshot."""
-    _, stats = _requested_state(m, requests.select("stock_id").distinct())
-    return _validate(m, requests, stats, split_rules(literal)).select("request_id", "reason")
-
-
-def validate_reverse_splits(m: Market, requests: DataFrame) -> DataFrame:
-    _, stats = _requested_state(m, requests.select("stock_id").distinct())
-    return _validate(m, requests, stats, reverse_split_rules).select("request_id", "reason")
-
-
 def split_stocks(m: Market, requests: DataFrame, literal: bool = False) -> Change:
     """Book a purchase of ``position * (factor - 1)`` from the issuer for every holder.
 

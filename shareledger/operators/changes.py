@@ -18,7 +18,7 @@ from ..functions.rules import blank_to_null, first_failure
 from ..sources.market import Market
 from . import actions as A
 from . import registry as G
-from .registry import Change, _append, _place_lookup
+from .registry import Change, _added, _place_lookup
 
 KINDS = [
     "add_direct_holder", "delete_direct_holder", "add_company", "declare_stock",
@@ -118,8 +118,8 @@ def apply_change_requests(m: Market, log: DataFrame) -> Change:
 
     people_rows = new_people.select("shareholder_id", "first_name", "last_name")
     market = declared.market.replace(
-        shareholder=_append(
-            m, "shareholder",
+        shareholder=_added(
+            "shareholder",
             people_rows.select("shareholder_id", F.lit("Direct_Holder").alias("type")).unionByName(
                 new_companies.select("shareholder_id", F.lit("Company").alias("type"))
             ),

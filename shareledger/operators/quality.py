@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.rules import first_failure
 from ..functions.text import name_key
-from ..sources.market import Market
+from ..sources.market import Market, table_path
 from ..sources.schema import TRADE
 
 TRADE_COLUMNS = [f.name for f in TRADE.fields]
 
+QUARANTINE = T.StructType([T.StructField("trade_id", T.LongType()), T.StructField("reason", T.StringType())])
+
 
 def _flag(ids: DataFrame, key: str, flag: str) -> DataFrame:
     return ids.select(F.col(key)).distinct().withColumn(flag, F.lit(True))
@@ -60,6 +63,25 @@ def trade_quarantine(m: Market, trades: DataFrame | None = None) -> DataFrame:
     return checked_trades(m, trades).filter(F.col("reason").isNotNull()).select("trade_id", "reason")
 
 
+def ingest_trades(m: Market, folder: str) -> DataFrame:
+    """Add the market's trades to the ledger in ``folder``; returns that ledger.
+
+    Valid trades go to ``trade``, the others with their reason to ``quarantine``. Ids that
+    either table already holds are skipped, so a load can be repeated or resumed after a stop.
+    """
+    checked = checked_trades(m)
+    tables = {
+        "trade": (checked.filter("reason is null").select(*TRADE_COLUMNS), TRADE),
+        "quarantine": (checked.filter("reason is not null").select("trade_id", "reason"), QUARANTINE),
+    }
+    for name, (rows, schema) in tables.items():
+        path = table_path(folder, name)
+        m.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        known = m.spark.read.schema(schema).parquet(path).select("trade_id")
+        rows.join(known, "trade_id", "left_anti").select(*schema.names).write.mode("append").parquet(path)
+    return m.spark.read.schema(TRADE).parquet(table_path(folder, "trade"))
+
+
 def snapshot_validation(m: Market) -> DataFrame:
     """(table_name, rule, violations): one row per integrity rule, zero counts included."""
     per_id = m.trade.groupBy("trade_id").agg(

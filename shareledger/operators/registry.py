@@ -21,7 +21,7 @@ from ..functions.ids import allocate_ids, highest
 from ..functions.numeric import round_to
 from ..functions.rules import blank_to_null, first_failure, resolve_keys
 from ..functions.text import midnight
-from ..sources.market import Market
+from ..sources.market import Added, Market, table_path
 from ..sources.schema import ALL_TABLES
 
 
@@ -34,10 +34,23 @@ class Change:
     #: (request_id, reason) of every request, when the outcome rows are not per request
     reasons: DataFrame | None = None
 
-    def rejected(self) -> DataFrame:
-        """(request_id, reason) of every rejected request."""
-        src = self.reasons if self.reasons is not None else self.outcome
-        return src.filter(F.col("reason").isNotNull()).select("request_id", "reason")
+    def rejected(self) -> DataFrame | None:
+        """(request_id, reason) of every rejected request; None for requests that are never rejected."""
+        reasons = self.outcome if self.reasons is None else self.reasons
+        if "reason" in reasons.columns:
+            return reasons.filter(F.col("reason").isNotNull()).select("request_id", "reason")
+
+    def write(self, folder: str) -> DataFrame:
+        """Write the outcome, the rejected requests and the changed tables to a new folder.
+
+        Returns the outcome as written.
+        """
+        self.outcome.write.parquet(table_path(folder, "outcome"))
+        rejected = self.rejected()
+        if rejected is not None:
+            rejected.write.parquet(table_path(folder, "rejected"))
+        self.market.write_changes(folder)
+        return self.outcome.sparkSession.read.parquet(table_path(folder, "outcome"))
 
 
 def requests_of(change_requests: DataFrame, kind: str) -> DataFrame:
@@ -49,8 +62,8 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ALL_TABLES[table].fields])
 
 
-def _append(m: Market, table: str, rows: DataFrame) -> DataFrame:
-    return m.table(table).unionByName(_conform(rows, table))
+def _added(table: str, rows: DataFrame) -> Added:
+    return Added(_conform(rows, table))
 
 
 def _first_request(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,8 +85,8 @@ def add_direct_holders(m: Market, requests: DataFrame) -> Change:
     )
     new = allocate_ids(req, highest(m.shareholder, "shareholder_id"), "shareholder_id", ["request_id"])
     market = m.replace(
-        shareholder=_append(m, "shareholder", new.withColumn("type", F.lit("Direct_Holder"))),
-        direct_holder=_append(m, "direct_holder", new.withColumnRenamed("shareholder_id", "direct_holder_id")),
+        shareholder=_added("shareholder", new.withColumn("type", F.lit("Direct_Holder"))),
+        direct_holder=_added("direct_holder", new.withColumnRenamed("shareholder_id", "direct_holder_id")),
     )
     return Change(new.select("request_id", "shareholder_id", "first_name", "last_name"), market)
 
@@ -103,11 +116,11 @@ def add_companies(m: Market, requests: DataFrame) -> Change:
     )
     new = accepted.select("company_id", "name", "place_id")
     market = m.replace(
-        shareholder=_append(
-            m, "shareholder", new.select(F.col("company_id").alias("shareholder_id"), F.lit("Company").alias("type"))
+        shareholder=_added(
+            "shareholder", new.select(F.col("company_id").alias("shareholder_id"), F.lit("Company").alias("type"))
         ),
-        company=_append(
-            m, "company",
+        company=_added(
+            "company",
             new.select(
                 "company_id", "name", "place_id", F.lit(None).alias("stock_id"),
                 F.lit(None).alias("starting_price"), F.lit(None).alias("currency_id"),
@@ -211,7 +224,7 @@ def declare_stocks(m: Market, requests: DataFrame, check_existing: bool = True)
         F.col("_new_stock").alias("stock_id"), start.alias("time_start"),
         F.lit(None).alias("time_end"), "authorized",
     )
-    market = m.replace(company=_conform(company, "company"), shares_authorized=_append(m, "shares_authorized", auth))
+    market = m.replace(company=_conform(company, "company"), shares_authorized=_added("shares_authorized", auth))
     return Change(outcome, market)
 
 
@@ -279,9 +292,9 @@ def checked_listings(m: Market, requests: DataFrame, literal: bool = False) -> D
 def add_listings(m: Market, accepted: DataFrame) -> Market:
     """Append listings and their open prices for accepted listing rows (``LISTING_COLUMNS``)."""
     return m.replace(
-        stock_listing=_append(m, "stock_listing", accepted.select("stock_id", "stock_ex_id", "stock_symbol")),
-        stock_price=_append(
-            m, "stock_price",
+        stock_listing=_added("stock_listing", accepted.select("stock_id", "stock_ex_id", "stock_symbol")),
+        stock_price=_added(
+            "stock_price",
             accepted.select("stock_id", "stock_ex_id", "price", "time_start", F.lit(None).alias("time_end")),
         ),
     )

@@ -9,6 +9,7 @@ snapshot do that work first.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +27,27 @@ from ..operators import registry as RG
 from ..operators import reports as R
 from ..operators import tax_lots as TX
 from ..operators import trading as TR
-from ..session import run_folder
+from ..session import Scratch, checkpoint_root, run_folder
 from ..sources.positions_table import PositionsTable
 from ..streaming import streams as ST
-from ..sources.market import load_market, table_path
+from ..streaming.sinks import SnapshotTable
+from ..sources.market import load_market
 from ..sources.schema import MARKET_TABLES
 
 
+def _publish(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Replace the published table ``name`` under the shared folder; returns it as written."""
+    return SnapshotTable(spark, os.path.join(checkpoint_root(spark), "published", name), table.schema).replace(table)
+
+
 def shareholder_positions(spark: SparkSession, root: str) -> DataFrame:
-    return P.shareholder_positions(load_market(spark, root))
+    """Net shares per holder and stock, written as the current positions table."""
+    return _publish(spark, "shareholder_positions", P.shareholder_positions(load_market(spark, root)))
 
 
 def stock_stats(spark: SparkSession, root: str) -> DataFrame:
-    return P.stock_stats(load_market(spark, root))
+    """Authorized and outstanding shares, written as the current statistics table."""
+    return _publish(spark, "stock_stats", P.stock_stats(load_market(spark, root)))
 
 
 def authorized_utilization(spark: SparkSession, root: str) -> DataFrame:
@@ -247,6 +256,8 @@ def major_holding_crossings(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- registry changes and corporate actions ------------------------------------------------
+# Each job writes what it changes, its outcome and the rejected requests to a fresh folder, which
+# ``load_market`` can lay over the snapshot, and returns the outcome.
 
 
 def _market_and_log(spark: SparkSession, root: str):
@@ -256,12 +267,12 @@ def _market_and_log(spark: SparkSession, root: str):
 
 def add_direct_holders(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return RG.add_direct_holders(m, RG.requests_of(log, "add_direct_holder")).outcome
+    return RG.add_direct_holders(m, RG.requests_of(log, "add_direct_holder")).write(run_folder(spark, "add_direct_holders"))
 
 
 def add_companies(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return RG.add_companies(m, RG.requests_of(log, "add_company")).outcome
+    return RG.add_companies(m, RG.requests_of(log, "add_company")).write(run_folder(spark, "add_companies"))
 
 
 def allocate_shareholder_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +282,7 @@ def allocate_shareholder_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_direct_holders(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return RG.delete_direct_holders(m, RG.requests_of(log, "delete_direct_holder")).outcome
+    return RG.delete_direct_holders(m, RG.requests_of(log, "delete_direct_holder")).write(run_folder(spark, "delete_direct_holders"))
 
 
 def resolve_company_names(spark: SparkSession, root: str) -> DataFrame:
@@ -281,64 +292,61 @@ def resolve_company_names(spark: SparkSession, root: str) -> DataFrame:
 
 def declare_stocks(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return RG.declare_stocks(m, RG.requests_of(log, "declare_stock")).outcome
+    return RG.declare_stocks(m, RG.requests_of(log, "declare_stock")).write(run_folder(spark, "declare_stocks"))
 
 
 def declare_stocks_unchecked(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return RG.declare_stocks(m, RG.requests_of(log, "declare_stock"), check_existing=False).outcome
+    return RG.declare_stocks(m, RG.requests_of(log, "declare_stock"), check_existing=False).write(run_folder(spark, "declare_stocks_unchecked"))
 
 
 def list_stocks(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return RG.list_stocks(m, RG.requests_of(log, "list_stock")).outcome
+    return RG.list_stocks(m, RG.requests_of(log, "list_stock")).write(run_folder(spark, "list_stocks"))
 
 
 def list_stocks_literal(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return RG.list_stocks(m, RG.requests_of(log, "list_stock"), literal=True).outcome
+    return RG.list_stocks(m, RG.requests_of(log, "list_stock"), literal=True).write(run_folder(spark, "list_stocks_literal"))
 
 
 def list_stocks_at_price(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return RG.list_stocks_at_price(m, RG.requests_of(log, "list_stock_at_price")).outcome
+    return RG.list_stocks_at_price(m, RG.requests_of(log, "list_stock_at_price")).write(run_folder(spark, "list_stocks_at_price"))
 
 
 def split_stocks(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return AC.split_stocks(m, RG.requests_of(log, "split_stock")).outcome
+    return AC.split_stocks(m, RG.requests_of(log, "split_stock")).write(run_folder(spark, "split_stocks"))
 
 
 def split_stocks_literal(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return AC.split_stocks(m, RG.requests_of(log, "split_stock"), literal=True).outcome
+    return AC.split_stocks(m, RG.requests_of(log, "split_stock"), literal=True).write(run_folder(spark, "split_stocks_literal"))
 
 
 def reverse_split_stocks(spark: SparkSession, root: str) -> DataFrame:
     m, log = _market_and_log(spark, root)
-    return AC.reverse_split_stocks(m, RG.requests_of(log, "reverse_split")).outcome
+    return AC.reverse_split_stocks(m, RG.requests_of(log, "reverse_split")).write(run_folder(spark, "reverse_split_stocks"))
 
 
 # -- the whole change log ------------------------------------------------------------------
 
 
 def change_request_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every request's fate; the rejected ones are also set aside in a table of their own."""
     m, log = _market_and_log(spark, root)
-    return CH.change_request_validation(m, log)
+    checked = Scratch(spark, "change_request_validation").settle(CH.change_request_validation(m, log))
+    _publish(spark, "rejected_requests", checked.filter("not accepted"))
+    return checked
 
 
 def apply_change_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the change log and write the new snapshot; returns its row count per table.
-
-    The snapshot goes to a fresh folder under the session's checkpoint folder, so the
-    returned counts are read from the written tables, not recomputed from the plan.
-    """
+    """Apply the change log and write what it changes; returns the new row count of each table."""
     m, log = _market_and_log(spark, root)
-    change = CH.apply_change_requests(m, log)
     folder = run_folder(spark, "apply_change_requests")
-    change.market.write(folder)
-    change.outcome.write.parquet(table_path(folder, "change_outcome"))
-    written = load_market(spark, folder)
+    CH.apply_change_requests(m, log).write(folder)
+    written = load_market(spark, root, folder)
     counts = None
     for name in MARKET_TABLES:
         c = written.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
@@ -350,7 +358,8 @@ def apply_change_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return Q.trade_ingest(load_market(spark, root))
+    """Load the raw trades into a new ledger, with the invalid ones set aside."""
+    return Q.ingest_trades(load_market(spark, root), run_folder(spark, "trade_ingest"))
 
 
 def trade_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -358,7 +367,7 @@ def trade_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
-    return Q.snapshot_validation(load_market(spark, root))
+    return _publish(spark, "snapshot_validation", Q.snapshot_validation(load_market(spark, root)))
 
 
 def company_name_collisions(spark: SparkSession, root: str) -> DataFrame:

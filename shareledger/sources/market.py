@@ -1,15 +1,18 @@
 """The market snapshot: eleven tables, loaded lazily with declared schemas.
 
 A ``Market`` is an immutable bundle of DataFrames. Operators that change the
-registry or the ledger return a new ``Market``; nothing is changed in place, and
-a snapshot is persisted by writing every table to a fresh directory.
+registry or the ledger return a new ``Market``; nothing is changed in place. A changed
+market is persisted as a folder of changes beside the snapshot it came from: rows added to
+a table, or the whole of a table that was rewritten. The ledger is thus never copied.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .schema import ALL_TABLES, MARKET_TABLES, check_schema
@@ -17,21 +20,49 @@ from .schema import ALL_TABLES, MARKET_TABLES, check_schema
 Source = DataFrame | Callable[[], DataFrame]
 
 
+@dataclass(frozen=True)
+class Added:
+    """Rows to add to a table, given to ``Market.replace`` in place of a whole table."""
+
+    rows: DataFrame
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under a snapshot directory."""
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _added_path(changes: str, name: str) -> str:
+    return os.path.join(changes, "added", f"{name}.parquet")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def read_table(spark: SparkSession, root: str, name: str, *changes: str) -> DataFrame:
     """Read one table with its declared schema, failing on a missing or mistyped column.
 
-    The file's own schema is taken from its footer first; then the data is read with
-    the declared schema so every reader sees the same types.
+    The files' own schemas are taken from their footers first; then the data is read with
+    the declared schema so every reader sees the same types. ``changes`` are folders written
+    by ``Market.write_changes``, oldest first.
     """
+    paths = [table_path(root, name)]
+    for folder in changes:
+        if _exists(spark, table_path(folder, name)):
+            paths = [table_path(folder, name)]
+        if _exists(spark, _added_path(folder, name)):
+            paths.append(_added_path(folder, name))
     declared = ALL_TABLES[name]
-    path = table_path(root, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    for path in paths:
+        check_schema(spark.read.parquet(path).schema, declared, name)
+    return spark.read.schema(declared).parquet(*paths)
 
 
 class Market:
@@ -44,6 +75,8 @@ class Market:
         self.spark = spark
         self._sources = dict(sources)
         self._loaded: dict[str, DataFrame] = {}
+        self._added: dict[str, DataFrame] = {}
+        self._rewritten: frozenset[str] = frozenset()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in ALL_TABLES:
@@ -62,29 +95,45 @@ class Market:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def replace(self, **tables: DataFrame) -> Market:
-        """A new market with some tables swapped; the others are shared."""
-        merged: dict[str, Source] = dict(self._sources)
-        merged.update({k: v for k, v in self._loaded.items()})
-        merged.update(tables)
-        return Market(self.spark, merged)
-
-    def register_views(self, names: Iterable[str] | None = None) -> None:
+    def replace(self, **tables: DataFrame | Added) -> Market:
+        """A new market with some tables swapped or added to; the others are shared."""
+        changed: dict[str, Source] = {**self._sources, **self._loaded}
+        added = dict(self._added)
+        rewritten = self._rewritten
+        for name, new in tables.items():
+            if isinstance(new, Added):
+                changed[name] = self.table(name).unionByName(new.rows)
+                if name not in rewritten:
+                    added[name] = added[name].unionByName(new.rows) if name in added else new.rows
+            else:
+                changed[name] = new
+                rewritten |= {name}
+                added.pop(name, None)
+        market = Market(self.spark, changed)
+        market._added, market._rewritten = added, rewritten
+        return market
+
+    def register_views(self, names: Iterable[str] = MARKET_TABLES) -> None:
         """Expose tables as temporary views under their own names."""
-        for n in names or MARKET_TABLES:
-            self.table(n).createOrReplaceTempView(n)
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
 
-    def write(self, root: str, names: Iterable[str] | None = None) -> None:
-        """Persist tables as a new snapshot under ``root``; refuses to overwrite."""
-        for n in names or MARKET_TABLES:
-            self.table(n).write.mode("errorifexists").parquet(table_path(root, n))
+    def write_changes(self, folder: str) -> None:
+        """Write what ``replace`` changed to a new folder, for ``load_market`` to lay over the snapshot."""
+        for name in sorted(self._rewritten):
+            self.table(name).write.parquet(table_path(folder, name))
+        for name, rows in self._added.items():
+            rows.write.parquet(_added_path(folder, name))
 
 
-def load_market(spark: SparkSession, root: str) -> Market:
-    """A market over the Parquet snapshot in ``root``; each table is read on first use."""
+def load_market(spark: SparkSession, root: str, *changes: str) -> Market:
+    """A market over the Parquet snapshot in ``root`` and folders of later changes to it.
+
+    Each table is read on first use.
+    """
 
     def loader(name: str) -> Callable[[], DataFrame]:
-        return lambda: read_table(spark, root, name)
+        return lambda: read_table(spark, root, name, *changes)
 
     return Market(spark, {n: loader(n) for n in ALL_TABLES})
 

@@ -5,14 +5,18 @@ import io
 
 import pytest
 
+from shareledger.operators import actions, positions
+from shareledger.operators.registry import requests_of
 from shareledger.plans import jobs
+from shareledger.sources.market import load_market
 
 from .conftest import data_dir
 
 CORE = [
-    "shareholder_positions", "stock_stats", "direct_holder_stakes", "institutional_stakes", "large_trades",
+    "direct_holder_stakes", "institutional_stakes", "large_trades",
     "top_trades_by_value", "most_traded_stocks", "top_stocks_per_exchange", "round_trip_trades", "late_bookings",
-    "price_at_trade_time", "authorization_breaches", "top_holders_per_stock", "split_stocks", "daily_vwap",
+    "price_at_trade_time", "authorization_breaches", "top_holders_per_stock", "daily_vwap", "market_value_history",
+    "major_holding_crossings", "sale_cost_basis",
 ]
 
 
@@ -23,15 +27,24 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", CORE)
+#: results that their jobs write before returning them
+WRITTEN = {
+    "shareholder_positions": positions.shareholder_positions,
+    "stock_stats": positions.stock_stats,
+    "split_stocks": lambda m: actions.split_stocks(m, requests_of(m.change_requests, "split_stock")).outcome,
+}
+
+
+@pytest.mark.parametrize("name", [*CORE, *WRITTEN])
 def test_no_cartesian_or_python(spark, name):
-    text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    root = data_dir("sf0.001")
+    text = plan(WRITTEN[name](load_market(spark, root)) if name in WRITTEN else getattr(jobs, name)(spark, root))
     for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
         assert bad not in text, f"{name} plans {bad}"
 
 
 def test_ledger_scan_is_pruned(spark):
-    text = plan(jobs.shareholder_positions(spark, data_dir("sf0.001")))
+    text = plan(positions.shareholder_positions(load_market(spark, data_dir("sf0.001"))))
     scans = [line for line in text.splitlines() if "ReadSchema" in line and "trade_id" in line]
     assert scans and all("price_total" not in s and "transaction_time" not in s for s in scans)
 
