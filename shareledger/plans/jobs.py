@@ -18,6 +18,7 @@ from ..operators import actions as AC
 from ..operators import approx as AP
 from ..operators import changes as CH
 from ..operators import holdings as H
+from ..operators import look_through as LT
 from ..operators import models as MD
 from ..operators import ownership as OW
 from ..operators import positions as P
@@ -467,6 +468,12 @@ def cross_holding_cycles(spark: SparkSession, root: str) -> DataFrame:
     return OW.cross_holding_cycles(load_market(spark, root))
 
 
+def holder_look_through(spark: SparkSession, root: str) -> DataFrame:
+    """What the holders on the watch list own of each company, through all chains."""
+    m = load_market(spark, root)
+    return LT.holder_look_through(m, m.watched_holder)
+
+
 def ultimate_ownership(spark: SparkSession, root: str) -> DataFrame:
     return OW.ultimate_ownership(load_market(spark, root))
 

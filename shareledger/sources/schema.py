@@ -65,7 +65,12 @@ MARKET_TABLES: dict[str, T.StructType] = {
     "trade": TRADE,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**MARKET_TABLES, "change_requests": CHANGE_REQUESTS}
+#: Persons and companies whose holdings are under watch.
+WATCHED_HOLDER = _struct(("watch_id", LONG), ("shareholder_id", LONG))
+
+ALL_TABLES: dict[str, T.StructType] = {
+    **MARKET_TABLES, "change_requests": CHANGE_REQUESTS, "watched_holder": WATCHED_HOLDER,
+}
 
 
 class SchemaMismatch(ValueError):
