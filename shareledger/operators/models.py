@@ -15,50 +15,46 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import Scratch
 from ..sources.market import Market
 from .ledger import flows, unique_trades
 from .positions import net_positions, present_positions
-from .prices import price_at_trade_time
+from .prices import trades_with_listed_price
 
 #: scale factor making the median absolute deviation estimate a normal standard deviation
 MAD_SCALE = 1.4826
 ACCURACY = 2000
 
 
-def _robust_fit(df: DataFrame, keys: list[str], x: str) -> DataFrame:
-    med = df.groupBy(*keys).agg(F.percentile_approx(x, 0.5, ACCURACY).alias(f"{x}_median"))
-    dev = (
-        df.join(med, keys)
-        .withColumn("_dev", F.abs(F.col(x) - F.col(f"{x}_median")))
-        .groupBy(*keys)
-        .agg(F.percentile_approx("_dev", 0.5, ACCURACY).alias(f"{x}_mad"))
+def _robust_fit(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """``df`` with the median and the median absolute deviation of each measure in its group."""
+    def medians(values: dict[str, Column]) -> list[Column]:
+        return [F.percentile_approx(value, 0.5, ACCURACY).alias(name) for name, value in values.items()]
+
+    centred = df.join(df.groupBy(*keys).agg(*medians({f"{x}_median": F.col(x) for x in measures})), keys)
+    spread = centred.groupBy(*keys).agg(
+        *medians({f"{x}_mad": F.abs(F.col(x) - F.col(f"{x}_median")) for x in measures})
     )
-    return med.join(dev, keys)
+    return centred.join(spread, keys)
 
 
-def _z(x: str) -> F.Column:
+def _z(x: str) -> Column:
     spread = F.greatest(F.col(f"{x}_mad") * MAD_SCALE, F.lit(1e-6))
     return (F.col(x) - F.col(f"{x}_median")) / spread
 
 
 def fat_finger_trade_scores(m: Market, flag_above: float = 8.0) -> DataFrame:
     """Per priced exchange trade: robust z-scores of price, size and price against listing."""
-    priced = price_at_trade_time(m).select("trade_id", "stock_id", "stock_ex_id", "trade_price", "listed_price")
-    sizes = unique_trades(m.trade, "shares")
-    t = priced.join(sizes, "trade_id").select(
-        "trade_id", "stock_id", "stock_ex_id", "trade_price", "listed_price",
-        F.ln("trade_price").alias("log_price"),
-        F.ln(F.col("shares").cast("double")).alias("log_size"),
-        F.ln(F.try_divide("trade_price", F.col("listed_price").cast("double"))).alias("log_vs_listed"),
-    )
-    listing = ["stock_id", "stock_ex_id"]
-    model = _robust_fit(t, listing, "log_price").join(_robust_fit(t, listing, "log_size"), listing)
-    listed_model = _robust_fit(t.filter(F.col("log_vs_listed").isNotNull()), listing, "log_vs_listed")
-    scored = t.join(model, listing).join(listed_model, listing, "left").select(
+    measures = {
+        "log_price": F.ln("trade_price"),
+        "log_size": F.ln(F.col("shares").cast("double")),
+        "log_vs_listed": F.ln(F.try_divide("trade_price", F.col("listed_price").cast("double"))),
+    }
+    trades = trades_with_listed_price(m).withColumns(measures)
+    scored = _robust_fit(trades, ["stock_id", "stock_ex_id"], list(measures)).select(
         "trade_id", "stock_id", "stock_ex_id", "trade_price",
         _z("log_price").alias("price_z"),
         _z("log_size").alias("size_z"),

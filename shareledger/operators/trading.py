@@ -15,6 +15,7 @@ from ..functions.times import micros
 from ..functions.ids import running_max_before
 from ..sources.market import Market
 from .ledger import issuers, unique_trades
+from .prices import valid_at
 
 DAY_SECONDS = 86400
 
@@ -319,18 +320,13 @@ def authorization_breaches(m: Market) -> DataFrame:
         .filter(F.col("seller_id") == F.col("issuer_id"))
         .select("trade_id", "stock_id", "transaction_time", "outstanding_after")
     )
-    auth = m.shares_authorized.select("stock_id", "time_start", "time_end", "authorized")
-    valid = (
-        sales.join(auth, "stock_id")
-        .filter(
-            (F.col("time_start") <= F.col("transaction_time"))
-            & (F.col("time_end").isNull() | (F.col("transaction_time") < F.col("time_end")))
-        )
-        .groupBy("trade_id")
-        .agg(F.max("authorized").alias("authorized"))
+    versions = m.shares_authorized.groupBy("stock_id").agg(
+        F.collect_list(F.struct("time_start", "time_end", "authorized")).alias("_versions")
     )
+    valid = valid_at(F.col("_versions"), F.col("transaction_time"))
     return (
-        sales.join(valid, "trade_id", "left")
+        sales.join(versions, "stock_id", "left")
+        .withColumn("authorized", F.array_max(F.transform(valid, lambda v: v.authorized)))
         .filter(F.col("authorized").isNull() | (F.col("outstanding_after") > F.col("authorized")))
         .select("trade_id", "stock_id", "transaction_time", "outstanding_after", "authorized")
     )
