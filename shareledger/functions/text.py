@@ -7,21 +7,12 @@ pandas UDF over one string column, so only that column crosses to Python.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def normalize_text(value: str | None) -> str:
-    """NFKC, full case folding, trimmed, inner white space collapsed; NULL becomes ''."""
-    if not isinstance(value, str):
-        return ""
-    return " ".join(unicodedata.normalize("NFKC", value).casefold().split())
-
-
 def _name_key_udf():
     # defined in a closure so the function travels to Python workers by value,
     # with no need for this package to be installed on the executors
@@ -37,7 +28,7 @@ def _name_key_udf():
 
 
 def name_key(c: Column) -> Column:
-    """Column of ``normalize_text`` values, computed in Arrow batches."""
+    """Names in NFKC form, case-folded, with single blanks and none around; NULL becomes ''."""
     return _name_key_udf()(c)
 
 

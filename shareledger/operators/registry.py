@@ -12,7 +12,7 @@ New ids continue densely from the highest existing id in ``request_id`` order
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +46,12 @@ class Change:
         Returns the outcome as written.
         """
         self.outcome.write.parquet(table_path(folder, "outcome"))
-        rejected = self.rejected()
+        outcome = self.outcome.sparkSession.read.parquet(table_path(folder, "outcome"))
+        rejected = replace(self, outcome=outcome).rejected()
         if rejected is not None:
             rejected.write.parquet(table_path(folder, "rejected"))
         self.market.write_changes(folder)
-        return self.outcome.sparkSession.read.parquet(table_path(folder, "outcome"))
+        return outcome
 
 
 def requests_of(change_requests: DataFrame, kind: str) -> DataFrame:
