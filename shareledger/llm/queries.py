@@ -55,7 +55,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without multi-line chunks that an earlier document holds, and what was removed."""
+    """Documents without runs of lines that an earlier document holds, and what was removed."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
 
 

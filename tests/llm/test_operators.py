@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import random
 import re
 
 import numpy as np
@@ -127,6 +128,42 @@ def test_repeated_passages_go_and_first_ones_stay(docs, rows, remove):
     assert not found[8, rows[8][4]].removed  # a repeated row is no repetition of itself
 
 
+def test_repeats_of_a_few_lines_go_in_full(spark):
+    rng = random.Random(3)
+    line = lambda words: " ".join(f"w{rng.randrange(10**6)}" for _ in range(words))
+    passages = {n: [line(9) for _ in range(n)] for n in range(2, 7)}
+    rows, left = [], {}
+    for n, passage in passages.items():
+        for k in range(6):
+            before, after = [line(9) for _ in range(3)], [line(9) for _ in range(3)]
+            rows.append((10 * n + k, "\n".join(before + passage + after)))
+            left[10 * n + k] = "\n".join(before + (passage if k == 0 else []) + after)
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == left
+    assert all([s.units for s in r.removed] == [r.doc_id // 10] * (r.doc_id % 10 > 0) for r in found)
+
+
+def test_repeated_lines_match_a_scan(spark):
+    rng = random.Random(4)
+    pool = ["", "a", "b" * 15, "c" * 30, "é" * 20, "d" * 78, "e" * 79, "f" * 200]
+    rows = [(i, [rng.choice(pool) for _ in range(rng.randrange(1, 9))]) for i in range(60)]
+    seen, expected = set(), {}
+    for doc, lines in rows:
+        runs = [(i, j) for i in range(len(lines)) for j in range(i + 2, len(lines) + 1)]
+        text = {(i, j): "\n".join(lines[i:j]) for i, j in runs}
+        gone = set()
+        for i, j in runs:
+            if len(text[i, j].encode()) + 1 >= line_dedup.LEAST_BYTES:
+                if text[i, j] in seen or any(text[a, b] == text[i, j] for a, b in runs if b <= i):
+                    gone |= set(range(i, j))
+        seen |= set(text.values())
+        ended = [line + "\n" for line in lines[:-1]] + lines[-1:]
+        expected[doc] = ("".join(line for k, line in enumerate(ended) if k not in gone), len(gone))
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id long, text string")
+    found = line_dedup.remove_repeated_lines(docs).collect()
+    assert {r.doc_id: (r.text, sum(s.units for s in r.removed)) for r in found} == expected
+
+
 def test_languages_are_told_apart(docs, rows):
     samples = language_id.language_samples(docs)
     found = language_id.identify_languages(docs, samples).collect()
