@@ -17,6 +17,15 @@ from shareledger.llm import decontamination, language_id, line_dedup, mixing, si
 from shareledger.session import Scratch
 
 
+#: number of a row: ids may be null or repeated
+ROW = "_row"
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``ROW``, written so that every later reading has the same numbers."""
+    return Scratch(docs.sparkSession, "corpus-rows").settle(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in none of the labelled languages, or hold no letter."""
     found = language_id.identify_languages(docs, language_id.language_samples(docs))
@@ -24,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut chunks of lines that an earlier document holds; ``n_chars`` follows the text."""
+    """Cut runs of lines that an earlier document holds; ``n_chars`` follows the text."""
     kept = line_dedup.remove_repeated_lines(docs)
     length = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", length).select(*docs.columns)
@@ -45,8 +54,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, with the number of ``copies`` of each."""
-    taken = mixing.mix_documents(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies")
+    rows = number_rows(docs)
+    taken = mixing.mix_documents(rows, keep=(ROW,)).where("copies > 0").select(ROW, "copies")
+    return rows.join(taken, ROW).select(*docs.columns, "copies")
 
 
 STAGES = [

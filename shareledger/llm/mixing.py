@@ -35,10 +35,10 @@ def letter_share(text: Column) -> Column:
     return F.coalesce(F.try_divide(letters, F.length(text)), F.lit(0.0))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Each document's ``doc_id``, ``source``, ``size`` in words and sampling ``quality``."""
+def measure(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each document's ``doc_id``, ``source``, ``size`` in words and sampling ``quality``, and the columns in ``keep``."""
     quality = F.greatest(letter_share(F.col("text")), F.lit(LEAST_QUALITY))
-    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), quality.alias("quality"))
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), quality.alias("quality"), *keep)
 
 
 def repeating_weights(sources: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:
@@ -76,12 +76,13 @@ def mix_sources(
 ) -> DataFrame:
     """How many ``copies`` of each document the mix takes.
 
-    ``sizes`` has ``doc_id``, ``source``, ``size`` and ``quality`` (above 0) and is read
-    twice; ``weights`` has a ``weight`` per ``source``, where a missing source counts as 0.
-    Returns those columns with the source's ``source_size`` and ``target``, ``copies`` and
-    ``taken`` (size times copies). The last sampled document is taken whole if that brings
-    its source nearer to the target. Null is a source like any other. Repeated rows are
-    documents of their own. The same input gives the same mix.
+    ``sizes`` has ``doc_id``, ``source``, ``size`` and ``quality`` (above 0), may have other
+    columns that can be sorted, such as a key of its rows, and is read twice; ``weights`` has
+    a ``weight`` per ``source``, where a missing source counts as 0. Returns the columns of
+    ``sizes`` with the source's ``source_size`` and ``target``, ``copies`` and ``taken`` (size
+    times copies). The last sampled document is taken whole if that brings its source nearer
+    to the target. Null is a source like any other. Repeated rows are documents of their own.
+    The same input gives the same mix.
     """
     targets = share_targets(sizes, weights, share, epochs)
     uniform = (F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
@@ -98,21 +99,21 @@ def mix_sources(
         F.coalesce(F.sum("range_size").over(lower), F.lit(0)).alias("before"),
     )
     placed = keyed.join(ranges, F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")))
-    within = Window.partitionBy("_source", "range").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    order = ["key", "doc_id", *[c for c in sizes.columns if c not in ("doc_id", "source")]]
+    within = Window.partitionBy("_source", "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     whole = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
     part = F.col("target") - whole * F.col("source_size")
     sampled = (before + F.col("size") / 2 < part).cast("long")
     return placed.withColumn("copies", whole + sampled).select(
-        "doc_id", "source", "size", "quality", "source_size", "target", "copies",
-        (F.col("size") * F.col("copies")).alias("taken"),
+        *sizes.columns, "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
-def mix_documents(docs: DataFrame, share: float = 1.5, epochs: float = 2.0) -> DataFrame:
+def mix_documents(docs: DataFrame, share: float = 1.5, epochs: float = 2.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """``mix_sources`` over documents with ``doc_id``, ``source`` and ``text``, with repeating weights.
 
-    Texts are measured once; the sizes are written to the shared folder.
+    Texts are measured once; the sizes are written to the shared folder, with the columns in ``keep``.
     """
-    sizes = Scratch(docs.sparkSession, "mixing").settle(measure(docs))
+    sizes = Scratch(docs.sparkSession, "mixing").settle(measure(docs, keep))
     return mix_sources(sizes, repeating_weights(sizes.select("source").distinct()), share, epochs)
