@@ -40,16 +40,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, bits=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the smallest id, null last."""
+    rows = number_rows(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle=4, bits=4)
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), ROW).alias("place")
+    placed = rows.select(ROW, place).join(groups.select(F.col("doc_id").alias(ROW), "component_id"), ROW)
+    first = placed.groupBy("component_id").agg(F.min("place").alias("place")).select(f"place.{ROW}")
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
     benchmark = spark.read.parquet(os.path.join(folder, "benchmark.parquet"))
-    found = decontamination.find_contamination(docs, benchmark)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = number_rows(docs)
+    found = decontamination.find_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

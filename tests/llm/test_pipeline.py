@@ -20,3 +20,20 @@ def test_mix_takes_each_row_by_itself(spark):
     mix = corpus_pipeline.mix_by_source(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert Counter((r.doc_id, r.text, r.source) for r in mix) == Counter(rows)
     assert {(r.source, r.copies) for r in mix} == {("a", 2), ("b", 1)}
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(8)
+    x, y, z, w = (made_up_text(rng) for _ in range(4))
+    rows = [(1, x, "a"), (1, x, "a"), (2, x, "a"), (2, y, "a"), (None, y, "b"), (None, z, "a"), (None, z, "a"), (None, w, "a")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, x, "a"), (2, y, "a"), (None, z, "a"), (None, w, "a")])
+
+
+def test_only_rows_with_a_benchmark_passage_go(spark, tmp_path):
+    rng = random.Random(9)
+    item, x, y = (made_up_text(rng) for _ in range(3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"{x} {item}", "a"), (1, x, "a"), (None, item, "a"), (None, y, "a"), (3, y, "b")]
+    kept = corpus_pipeline.drop_benchmark_passages(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, x, "a"), (None, y, "a"), (3, y, "b")])
