@@ -164,6 +164,13 @@ def test_repeated_lines_match_a_scan(spark):
     assert {r.doc_id: (r.text, sum(s.units for s in r.removed)) for r in found} == expected
 
 
+def test_later_copies_with_short_lines_become_empty(spark):
+    rng = random.Random(6)
+    text = "\n".join(f"{rng.randrange(10**9)} " * rng.choice([0, 1, 2, 12]) for _ in range(80))
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {0: text, 1: "", 2: ""}
+
+
 def test_languages_are_told_apart(docs, rows):
     samples = language_id.language_samples(docs)
     found = language_id.identify_languages(docs, samples).collect()
