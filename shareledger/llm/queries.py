@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shareledger.llm import (
     decontamination,
+    fill_middle,
     language_id,
     language_model,
     line_dedup,
@@ -96,3 +97,12 @@ def earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats strings of 50 bytes from earlier documents."""
     found = suffix_dedup.remove_earlier_passages(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged for fill-in-the-middle training, and the text restored from that."""
+    cut = fill_middle.fill_in_middle(_table(spark, folder, "documents"), seed=1, changed=90, suffix_first=20)
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
