@@ -7,12 +7,15 @@ ledger plus lookups against the (much smaller) registry.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.rules import first_failure
 from ..functions.text import name_key
+from ..session import Scratch
 from ..sources.market import Market, table_path
 from ..sources.schema import TRADE
 
@@ -25,42 +28,57 @@ def _flag(ids: DataFrame, key: str, flag: str) -> DataFrame:
     return ids.select(F.col(key)).distinct().withColumn(flag, F.lit(True))
 
 
+def unknown_ids(m: Market, trades: DataFrame) -> DataFrame:
+    """(role, id): stocks, exchanges and parties that ``trades`` name but the registry lacks, as a written table.
+
+    Only distinct ids meet the registry, so whole trades are not shuffled for it.
+    """
+    known = {
+        "stock": m.company.select(F.col("stock_id").alias("id")),
+        "exchange": m.stock_exchange.select(F.col("stock_ex_id").alias("id")),
+        "party": m.shareholder.select(F.col("shareholder_id").alias("id")),
+    }
+    named = trades.select(F.inline(F.array(*[
+        F.struct(F.lit(role).alias("role"), F.col(c).alias("id"))
+        for role, c in [("stock", "stock_id"), ("exchange", "stock_ex_id"), ("party", "buyer_id"), ("party", "seller_id")]
+    ]))).distinct()
+    registry = reduce(DataFrame.unionByName, [ids.withColumn("role", F.lit(role)) for role, ids in known.items()])
+    return Scratch(m.spark, "unknown-ids").settle(named.filter("id is not null").join(registry, ["role", "id"], "left_anti"))
+
+
 def checked_trades(m: Market, trades: DataFrame | None = None) -> DataFrame:
-    """One row per distinct trade_id with ``reason``: the first ingest rule it breaks, or NULL.
+    """Every row of ``trades`` (default: the ledger) with ``reason``: the first ingest rule it breaks, or NULL.
 
     Rules in order: shares above zero, stock of some company, exchange NULL or known,
     buyer and seller each NULL or a known shareholder.
     """
-    t = (trades if trades is not None else m.trade).dropDuplicates(["trade_id"])
-    stocks = _flag(m.company.filter(F.col("stock_id").isNotNull()), "stock_id", "_stock_ok")
-    exchanges = _flag(m.stock_exchange, "stock_ex_id", "_ex_ok")
-    holders = m.shareholder.select("shareholder_id").distinct()
-    buyers = holders.select(F.col("shareholder_id").alias("buyer_id"), F.lit(True).alias("_buyer_ok"))
-    sellers = holders.select(F.col("shareholder_id").alias("seller_id"), F.lit(True).alias("_seller_ok"))
-    j = (
-        t.join(stocks, "stock_id", "left")
-        .join(exchanges, "stock_ex_id", "left")
-        .join(buyers, "buyer_id", "left")
-        .join(sellers, "seller_id", "left")
-    )
-    reason = first_failure([
-        ("non_positive_shares", F.col("shares") > 0),
-        ("unknown_stock", F.col("_stock_ok").isNotNull()),
-        ("unknown_exchange", F.col("stock_ex_id").isNull() | F.col("_ex_ok").isNotNull()),
-        ("unknown_buyer", F.col("buyer_id").isNull() | F.col("_buyer_ok").isNotNull()),
-        ("unknown_seller", F.col("seller_id").isNull() | F.col("_seller_ok").isNotNull()),
-    ])
-    return j.select(*TRADE_COLUMNS, reason.alias("reason"))
+    rows = trades if trades is not None else m.trade
+    unknown = unknown_ids(m, rows)
+    rules = [("non_positive_shares", F.col("shares") > 0)]
+    for name, role, column in [("stock", "stock", "stock_id"), ("exchange", "exchange", "stock_ex_id"),
+                               ("buyer", "party", "buyer_id"), ("seller", "party", "seller_id")]:
+        ids = unknown.filter(F.col("role") == role).select(F.col("id").alias(column), F.lit(True).alias(f"_no_{name}"))
+        rows = rows.join(ids, column, "left")
+        rules.append((f"unknown_{name}", F.col(f"_no_{name}").isNull()))
+    return rows.select(*TRADE_COLUMNS, first_failure(rules).alias("reason"))
+
+
+def _valid(checked: DataFrame) -> DataFrame:
+    return checked.filter("reason is null").select(*TRADE_COLUMNS).dropDuplicates(["trade_id"])
+
+
+def _invalid(checked: DataFrame) -> DataFrame:
+    return checked.filter("reason is not null").select("trade_id", "reason").dropDuplicates(["trade_id"])
 
 
 def trade_ingest(m: Market, trades: DataFrame | None = None) -> DataFrame:
     """Trades that pass every ingest rule, one row per trade_id, columns unchanged."""
-    return checked_trades(m, trades).filter(F.col("reason").isNull()).select(*TRADE_COLUMNS)
+    return _valid(checked_trades(m, trades))
 
 
 def trade_quarantine(m: Market, trades: DataFrame | None = None) -> DataFrame:
     """(trade_id, reason) of every distinct trade that fails an ingest rule."""
-    return checked_trades(m, trades).filter(F.col("reason").isNotNull()).select("trade_id", "reason")
+    return _invalid(checked_trades(m, trades))
 
 
 def ingest_trades(m: Market, folder: str) -> DataFrame:
@@ -70,11 +88,7 @@ def ingest_trades(m: Market, folder: str) -> DataFrame:
     either table already holds are skipped, so a load can be repeated or resumed after a stop.
     """
     checked = checked_trades(m)
-    tables = {
-        "trade": (checked.filter("reason is null").select(*TRADE_COLUMNS), TRADE),
-        "quarantine": (checked.filter("reason is not null").select("trade_id", "reason"), QUARANTINE),
-    }
-    for name, (rows, schema) in tables.items():
+    for name, rows, schema in [("trade", _valid(checked), TRADE), ("quarantine", _invalid(checked), QUARANTINE)]:
         path = table_path(folder, name)
         m.spark.createDataFrame([], schema).write.mode("append").parquet(path)
         known = m.spark.read.schema(schema).parquet(path).select("trade_id")

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ..operators import actions as AC
 from ..operators import approx as AP
+from ..operators import change_log as CL
 from ..operators import changes as CH
+from ..operators import close as CB
 from ..operators import holdings as H
 from ..operators import look_through as LT
 from ..operators import models as MD
@@ -28,11 +30,11 @@ from ..operators import registry as RG
 from ..operators import reports as R
 from ..operators import tax_lots as TX
 from ..operators import trading as TR
-from ..session import Scratch, checkpoint_root, run_folder
+from ..session import Scratch, checkpoint_root, folder_for, run_folder
 from ..sources.positions_table import PositionsTable
 from ..streaming import streams as ST
 from ..streaming.sinks import SnapshotTable
-from ..sources.market import load_market
+from ..sources.market import load_market, table_path
 from ..sources.schema import MARKET_TABLES
 
 
@@ -355,12 +357,27 @@ def apply_change_requests(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def apply_change_requests_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the change log in order and write what it changes; returns what became of each request."""
+    m, log = _market_and_log(spark, root)
+    return CL.apply_in_order(m, log).write(run_folder(spark, "apply_change_requests_outcome"))
+
+
+def _input_folder(spark: SparkSession, job: str, root: str) -> str:
+    return folder_for(spark, job, *[table_path(root, name) for name in (*MARKET_TABLES, "change_requests")])
+
+
+def ledger_close(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw trades, apply the change log and publish who holds what; repeated, it books nothing twice."""
+    return CB.close_books(spark, root, _input_folder(spark, "ledger_close", root))
+
+
 # -- data quality ---------------------------------------------------------------------------
 
 
 def trade_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Load the raw trades into a new ledger, with the invalid ones set aside."""
-    return Q.ingest_trades(load_market(spark, root), run_folder(spark, "trade_ingest"))
+    """Load the raw trades into the ledger of these files, with the invalid ones set aside; repeated, it adds nothing."""
+    return Q.ingest_trades(load_market(spark, root), _input_folder(spark, "trade_ingest", root))
 
 
 def trade_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SCALE_CONFIG: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,6 +64,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), job, uuid.uuid4().hex)
 
 
+def folder_for(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder under the checkpoint root that belongs to ``job`` over these input files as they are now.
+
+    It is the same in every run until a file is added, replaced or removed.
+    """
+    files = spark.read.format("binaryFile").load(list(inputs)).select("path", "modificationTime", "length")
+    state = files.agg(F.sha2(F.concat_ws("\n", F.array_sort(F.collect_list(F.to_json(F.struct("*"))))), 256)).first()[0]
+    return os.path.join(checkpoint_root(spark), job, state)
+
+
 class Scratch:
     """Numbered Parquet tables in one fresh folder under the checkpoint root.
 

@@ -32,6 +32,19 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the mark that every table of ``folder`` is there; the last step of writing one."""
+    spark.range(1).coalesce(1).write.parquet(table_path(folder, "complete"))
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return _exists(spark, table_path(folder, "complete"))
+
+
+class IncompleteChange(ValueError):
+    """A folder of changes whose writing was stopped."""
+
+
 def _added_path(changes: str, name: str) -> str:
     return os.path.join(changes, "added", f"{name}.parquet")
 
@@ -124,13 +137,18 @@ class Market:
             self.table(name).write.parquet(table_path(folder, name))
         for name, rows in self._added.items():
             rows.write.parquet(_added_path(folder, name))
+        mark_complete(self.spark, folder)
 
 
 def load_market(spark: SparkSession, root: str, *changes: str) -> Market:
     """A market over the Parquet snapshot in ``root`` and folders of later changes to it.
 
-    Each table is read on first use.
+    Each table is read on first use. A folder of changes that was not written to the end is
+    refused with ``IncompleteChange``.
     """
+    for folder in changes:
+        if not is_complete(spark, folder):
+            raise IncompleteChange(folder)
 
     def loader(name: str) -> Callable[[], DataFrame]:
         return lambda: read_table(spark, root, name, *changes)
