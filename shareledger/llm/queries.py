@@ -17,6 +17,7 @@ from shareledger.llm import (
     neighbours,
     quality,
     simhash,
+    spans,
     substring_dedup,
     suffix_dedup,
 )
@@ -57,7 +58,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without runs of lines that an earlier document holds, and what was removed."""
-    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+    return spans.with_length(line_dedup.remove_repeated_lines(_table(spark, folder, "documents")))
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +75,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without lines that an earlier document holds, and the offsets of what was removed."""
-    return substring_dedup.remove_repeated_units(_table(spark, folder, "documents"))
+    """Documents without passages that an earlier document holds, and the offsets of what was removed."""
+    return spans.with_length(substring_dedup.remove_repeated_units(_table(spark, folder, "documents")))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

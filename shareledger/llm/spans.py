@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shareledger.session import Scratch
+
 #: a stretch of a document: byte offsets in its UTF-8 text, and how many units it covers
 SPAN = "struct<start:int,end:int,units:int>"
 
@@ -25,6 +27,7 @@ def later_occurrences(found: DataFrame, keys: list[str]) -> DataFrame:
     """
     place = F.struct("doc_id", "version", "start")
     firsts = found.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    firsts = Scratch(found.sparkSession, "first-occurrences").settle(firsts.drop("last"))
     return found.join(firsts, keys).where(~place.eqNullSafe(F.col("first")))
 
 
@@ -57,3 +60,9 @@ def cut(docs: DataFrame, removed: DataFrame) -> DataFrame:
             yield batch.set_column(at, "text", pa.array(texts, pa.string()))
 
     return joined.mapInArrow(splice, joined.schema)
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """The result of ``cut`` with ``n_chars`` in step with the shortened texts."""
+    length = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return docs.withColumn("n_chars", length)

@@ -171,6 +171,33 @@ def test_later_copies_with_short_lines_become_empty(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {0: text, 1: "", 2: ""}
 
 
+def test_repeated_passages_match_a_scan(spark):
+    rng = random.Random(12)
+    pool = [" ".join(f"w{rng.randrange(9**6)}" for _ in range(n)) + end for n in (1, 3, 4, 7, 12, 25) for end in (". ", "\n", "! ", "")]
+    rows = [(i, "".join(rng.choice(pool) for _ in range(rng.randrange(12)))) for i in range(80)]
+    seen, expected = set(), {}
+    for doc, text in rows:
+        pieces = re.split(r"(?<=\n)|(?<=[.!?] )", text)
+        units, held = [], ""
+        for k, piece in enumerate(pieces):
+            held += piece
+            if held and (len(held.split()) >= 5 or k == len(pieces) - 1):
+                units.append(held)
+                held = ""
+        flags = []
+        for unit in units:
+            flags.append(" ".join(unit.split()) in seen)
+            seen.add(" ".join(unit.split()))
+        kept = ""
+        for gone, run in itertools.groupby(zip(flags, units), key=lambda pair: pair[0]):
+            run = "".join(unit for _, unit in run)
+            kept += "" if gone and len(run.split()) >= 20 else run
+        expected[doc] = kept
+    found = substring_dedup.remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+    assert any(r.removed for r in found) and any(r.text and r.removed for r in found)
+
+
 def test_languages_are_told_apart(docs, rows):
     samples = language_id.language_samples(docs)
     found = language_id.identify_languages(docs, samples).collect()
