@@ -37,3 +37,38 @@ def test_only_rows_with_a_benchmark_passage_go(spark, tmp_path):
     rows = [(1, f"{x} {item}", "a"), (1, x, "a"), (None, item, "a"), (None, y, "a"), (3, y, "b")]
     kept = corpus_pipeline.drop_benchmark_passages(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
     assert Counter(map(tuple, kept)) == Counter([(1, x, "a"), (None, y, "a"), (3, y, "b")])
+
+
+def test_all_stages_keep_the_columns_of_documents(spark, tmp_path):
+    rng = random.Random(10)
+    item, passage = made_up_text(rng), "\n".join(made_up_text(rng, 12) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [made_up_text(rng) for _ in range(30)]
+    texts[3] = texts[2]  # a copy
+    texts[4] += " " + item  # holds a benchmark item
+    texts[5], texts[6] = f"{texts[5]}\n{passage}", f"{texts[6]}\n{passage}"  # share a passage
+    texts[7], texts[8] = None, "12345 ... 67"  # in no language
+    names = ["score", "removed", "_row", "copies", "key", "range", "version", "lang_pred", "margin", "place", "size"]
+    columns = "doc_id long, text string, source string, lang string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    rows = [(i, text, f"s{i % 2}", "en", len(text or ""), *names) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, columns)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    left, gone = docs, [{7, 8}, set(), {3}, {4}]
+    for (_, stage), missing in zip(corpus_pipeline.STAGES, gone):
+        before = {r.doc_id for r in left.collect()}
+        left = stage(spark, left, str(tmp_path))
+        assert left.columns == docs.columns
+        assert before - {r.doc_id for r in left.collect()} == missing
+        assert all(tuple(r[n] for n in names) == tuple(names) for r in left.collect())
+    short = {r.doc_id: r for r in left.collect()}[6]
+    assert passage not in short.text and short.n_chars == len(short.text)
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id: r.text for r in left.collect()}
+    assert mixed and all(kept[r.doc_id] == r.text and r.copies >= 1 and r.score == "score" for r in mixed)
+
+
+def test_stages_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([(1, "x")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, str(tmp_path)).count() == 0
