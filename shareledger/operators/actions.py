@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import BUCKET, allocate_ids, highest
 from ..functions.numeric import round_to
 from ..functions.rules import first_failure
+from ..session import Scratch
 from ..sources.market import Market
 from .ledger import flows, issuers
 from .positions import net_positions, open_authorizations, present_positions, stats_from_flows
@@ -24,9 +25,9 @@ ACTION_COLUMNS = ["request_id", "trade_id", "stock_id", "transaction_time", "sha
 
 
 def _requested_state(m: Market, stocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Positions and stock statistics of the requested stocks only."""
+    """Positions and stock statistics of the requested stocks only, from one reading of the ledger."""
     trades = m.trade.join(stocks, "stock_id", "left_semi")
-    fl = flows(trades)
+    fl = Scratch(m.spark, "requested-flows").settle(flows(trades))
     pos = present_positions(net_positions(fl), m.shareholder, m.company)
     stats = stats_from_flows(fl, m.company, open_authorizations(m.shares_authorized))
     return pos, stats
@@ -83,8 +84,11 @@ def append_trades(m: Market, booked: DataFrame) -> Market:
 
 
 def _apply(m: Market, r: DataFrame, pos: DataFrame, quantity, holder_buys: bool, literal: bool) -> Change:
+    """Book the accepted requests of ``r``; outcome, ledger and rejections come from the bookings as written."""
+    scratch = Scratch(m.spark, "bookings")
+    r = scratch.settle(r)
     accepted = r.filter(F.col("reason").isNull()).select("request_id", "requested_at", "stock_id", "factor")
-    booked = number_trades(m, booking_rows(m, accepted, pos, quantity, holder_buys, literal))
+    booked = scratch.settle(number_trades(m, booking_rows(m, accepted, pos, quantity, holder_buys, literal)))
     return Change(booked, append_trades(m, booked), r.select("request_id", "reason"))
 
 

@@ -10,6 +10,7 @@ shuffles the ledger once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,23 +95,16 @@ def stock_stats(m: Market, as_of: dt.datetime | None = None) -> DataFrame:
     return stats_from_flows(flows(m.trade, _before(as_of)), m.company, open_authorizations(m.shares_authorized, as_of))
 
 
-def merge_positions(state: DataFrame, new_trades: DataFrame, applied_ids: DataFrame) -> DataFrame:
-    """A (shareholder_id, stock_id, net) table after merging in ``new_trades``.
+def changed_positions(stored: Callable[[DataFrame], DataFrame], fresh: DataFrame) -> DataFrame:
+    """(shareholder_id, stock_id, net, deleted) of every pair that the trades in ``fresh`` touch.
 
-    Only pairs touched by new trades change: their deltas are added to the stored nets,
-    pairs that reach zero disappear and new pairs appear. Trades whose ids are already
-    in ``applied_ids`` are skipped, so merging the same batch twice changes nothing.
+    ``stored`` gives the nets so far of the pairs it is asked for. Pairs whose new net is zero
+    are marked as deleted.
     """
-    fresh = new_trades.join(applied_ids, "trade_id", "left_anti")
-    delta = net_positions(flows(fresh)).withColumnRenamed("net", "delta")
-    return (
-        state.join(delta, ["shareholder_id", "stock_id"], "full")
-        .select(
-            "shareholder_id",
-            "stock_id",
-            (F.coalesce(F.col("net"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0)))
-            .cast("decimal(20,6)")
-            .alias("net"),
-        )
-        .filter(F.col("net") != 0)
+    pairs = ["shareholder_id", "stock_id"]
+    moved = flows(fresh).withColumnRenamed("holder_id", "shareholder_id")
+    more = F.coalesce("bought", F.lit(0)) - F.coalesce("sold", F.lit(0))
+    net = (F.coalesce("net", F.lit(0)) + more).cast("decimal(20,6)")
+    return moved.join(stored(moved.select(*pairs)), pairs, "left").select(*pairs, net.alias("net")).withColumn(
+        "deleted", F.col("net") == 0
     )

@@ -21,6 +21,7 @@ from ..functions.ids import allocate_ids, highest
 from ..functions.numeric import round_to
 from ..functions.rules import blank_to_null, first_failure, resolve_keys
 from ..functions.text import midnight
+from ..session import Scratch
 from ..sources.market import Added, Market, table_path
 from ..sources.schema import ALL_TABLES
 
@@ -196,7 +197,8 @@ def declare_stocks(m: Market, requests: DataFrame, check_existing: bool = True)
     flags = ok.select("request_id", "_declared").join(
         declared.select("request_id", "stock_id"), "request_id", "left"
     )
-    outcome = r.join(flags, "request_id", "left").select(
+    judged = Scratch(m.spark, "declarations").settle(r.join(flags, "request_id", "left"))
+    outcome = judged.select(
         "request_id",
         F.when(F.col("reason").isNotNull(), "rejected").when(F.col("_declared"), "declared").otherwise("no_op")
         .alias("status"),
@@ -205,7 +207,7 @@ def declare_stocks(m: Market, requests: DataFrame, check_existing: bool = True)
         "stock_id",
         F.when(F.col("_declared"), F.col("currency_id")).alias("currency_id"),
     )
-    d = declared.select(
+    d = judged.filter("_declared").select(
         "company_id",
         F.col("stock_id").alias("_new_stock"),
         F.col("starting_price").alias("_new_price"),

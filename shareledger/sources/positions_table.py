@@ -3,9 +3,8 @@
 The table stores, per (shareholder, stock), the net of all merged trades, and the
 ids of the trades already merged. Merging a batch touches only the pairs its trades
 move: deltas are added, pairs reaching zero are deleted, new pairs are inserted.
-Each merge writes a new version; the version only becomes current once both its
-positions and its trade ids are written, so a merge interrupted and run again, or
-run twice, counts no trade twice.
+Each merge writes only the pairs and ids that it brings. It becomes current once both are
+written, so a merge interrupted and run again, or run twice, counts no trade twice.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.positions import merge_positions, present_positions
-from ..streaming.sinks import SnapshotTable
+from ..operators.positions import changed_positions, present_positions
+from ..streaming.sinks import ChangeTable
 
 NET = T.StructType([
     T.StructField("shareholder_id", T.LongType()), T.StructField("stock_id", T.LongType()),
@@ -27,28 +26,25 @@ IDS = T.StructType([T.StructField("trade_id", T.LongType())])
 
 
 class PositionsTable:
-    """Versioned net positions plus the ids of the trades merged into them."""
+    """Net positions plus the ids of the trades merged into them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.nets = SnapshotTable(spark, os.path.join(path, "nets"), NET)
-        self.ids = SnapshotTable(spark, os.path.join(path, "merged_ids"), IDS)
-        self.path = path
+        self.nets = ChangeTable(spark, os.path.join(path, "nets"), NET)
+        self.ids = ChangeTable(spark, os.path.join(path, "merged_ids"), IDS, keys=1)
 
     def version(self) -> int:
-        v = self.nets._latest_version()
-        return 0 if v is None else v
+        """The number of the last complete merge."""
+        return self.nets.changes().agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
 
     def merge(self, trades: DataFrame) -> int:
         """Merge ``trades`` (repeated deliveries allowed) and return the new version number."""
         version = self.version() + 1
-        state, seen = self.nets.read(below=version), self.ids.read(below=version)
-        fresh_ids = trades.select("trade_id").distinct().join(seen, "trade_id", "left_anti")
-        merged = merge_positions(state, trades, seen)
+        seen = self.ids.changes(below=version).select("trade_id")
+        fresh = trades.join(seen, "trade_id", "left_anti")
         # The nets make a merge current. After a stop between the two writes the same version is
         # made again, from the ids before it.
-        self.ids.commit(seen.unionByName(fresh_ids), version)
-        self.nets.commit(merged, version)
+        self.ids.write(fresh.select("trade_id").distinct(), version)
+        self.nets.write(changed_positions(lambda pairs: self.nets.read(version, of=pairs), fresh), version)
         return version
 
     def positions(self, shareholder: DataFrame, company: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ declared schema. Every stream first drops repeated deliveries with a stateful
 recognised however late it comes), then:
 
 * positions, daily volume and hourly exchange volume are streaming aggregations in
-  update mode whose changed rows are merged into a ``SnapshotTable``;
+  update mode whose changed rows go to a ``ChangeTable``;
 * large-trade alerts are appended to a Parquet file sink, whose commit log makes the
   output exactly-once across restarts;
 * trading sessions are merged per micro-batch: only stored sessions near a new
@@ -29,9 +29,10 @@ from pyspark.sql import types as T
 
 from ..functions.times import micros
 from ..operators.ledger import issuers, legs
+from ..session import Scratch
 from ..sources.market import Market
 from ..sources.schema import TRADE, check_schema
-from .sinks import SnapshotTable, upsert_by_key
+from .sinks import ChangeTable
 
 TRADE_FILES = "trade*.parquet"
 SESSION_GAP_SECONDS = 30 * 60
@@ -93,15 +94,15 @@ def positions_stream(spark: SparkSession, landing: str, run: StreamRun, files_pe
     flows = legs(trades).groupBy("holder_id", "stock_id").agg(
         F.sum("bought").alias("bought"), F.sum("sold").alias("sold")
     )
-    table = SnapshotTable(spark, run.output, FLOW_STATE)
-    return _run(flows.writeStream.outputMode("update").foreachBatch(upsert_by_key(table, ["holder_id", "stock_id"])), run)
+    table = ChangeTable(spark, run.output, FLOW_STATE)
+    return _run(flows.writeStream.outputMode("update").foreachBatch(table.write), run)
 
 
 def read_positions(m: Market, run: StreamRun) -> DataFrame:
     """The positions table (as ``shareholder_positions``) from a positions stream's output."""
     from ..operators.positions import net_positions, present_positions
 
-    flows = SnapshotTable(m.spark, run.output, FLOW_STATE).read()
+    flows = ChangeTable(m.spark, run.output, FLOW_STATE).read()
     return present_positions(net_positions(flows), m.shareholder, m.company)
 
 
@@ -124,8 +125,8 @@ def daily_volume_stream(spark: SparkSession, landing: str, run: StreamRun, files
             F.sum(F.when(F.col("stock_ex_id").isNotNull(), F.col("shares"))), F.lit(0).cast("decimal(30,6)")
         ).alias("exchange_shares"),
     )
-    table = SnapshotTable(spark, run.output, DAILY)
-    return _run(daily.writeStream.outputMode("update").foreachBatch(upsert_by_key(table, ["stock_id", "day"])), run)
+    table = ChangeTable(spark, run.output, DAILY)
+    return _run(daily.writeStream.outputMode("update").foreachBatch(table.write), run)
 
 
 # -- hourly exchange volume -----------------------------------------------------------------
@@ -148,10 +149,8 @@ def exchange_hourly_stream(spark: SparkSession, landing: str, run: StreamRun, fi
             "stock_ex_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trades", "shares"
         )
     )
-    table = SnapshotTable(spark, run.output, HOURLY)
-    return _run(
-        hourly.writeStream.outputMode("update").foreachBatch(upsert_by_key(table, ["stock_ex_id", "window_start"])), run
-    )
+    table = ChangeTable(spark, run.output, HOURLY)
+    return _run(hourly.writeStream.outputMode("update").foreachBatch(table.write), run)
 
 
 # -- large trade alerts -----------------------------------------------------------------------
@@ -196,41 +195,42 @@ def _seconds(c) -> F.Column:
     return micros(c) / 1_000_000
 
 
-def merge_sessions(table: SnapshotTable, gap_seconds: int = SESSION_GAP_SECONDS):
+def join_sessions(parts: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Sessions whose gaps are within ``gap_seconds`` become one, within each group of ``keys``."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reach = F.max(_seconds(F.col("session_end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(_seconds(F.col("session_start")) > reach + gap_seconds, F.lit(True)).cast("int")
+    number = F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return parts.withColumn("opens", opens).withColumn("number", number).groupBy(*keys, "number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("trades").cast("long").alias("trades"),
+    ).drop("number")
+
+
+def merge_sessions(table: ChangeTable, gap_seconds: int = SESSION_GAP_SECONDS):
     """A ``foreachBatch`` function adding new (holder, trade) events to stored sessions.
 
     Only sessions of the batch's holders that come within ``gap_seconds`` of the batch's
-    time range for that holder are re-read; they are merged with the new events as
-    intervals (a new session starts when an interval begins more than the gap after the
-    running end of the previous ones). All other sessions are kept as they are.
+    time range for that holder are read again. Events are joined in two levels, first by
+    holder and day, then by holder: a day leaves at most as many sessions as it has gaps, so
+    no task gets all trades of a busy holder.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(below=batch_id)
         events = batch.select(
             "holder_id", F.col("transaction_time").alias("session_start"),
             F.col("transaction_time").alias("session_end"), F.lit(1).cast("long").alias("trades"),
         )
-        bounds = events.groupBy("holder_id").agg(
-            F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi")
-        )
-        near = previous.join(bounds, "holder_id").filter(
+        by_day = join_sessions(events.withColumn("day", F.to_date("session_start")), ["holder_id", "day"], gap_seconds)
+        fresh = Scratch(batch.sparkSession, "sessions").settle(by_day.drop("day"))
+        bounds = fresh.groupBy("holder_id").agg(F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi"))
+        near = table.read(batch_id, of=bounds.select("holder_id")).join(bounds, "holder_id").filter(
             (_seconds(F.col("session_end")) >= _seconds(F.col("_lo")) - gap_seconds)
             & (_seconds(F.col("session_start")) <= _seconds(F.col("_hi")) + gap_seconds)
         ).drop("_lo", "_hi")
-        untouched = previous.join(near.select("holder_id", "session_start"), ["holder_id", "session_start"], "left_anti")
-        intervals = near.unionByName(events)
-        order = Window.partitionBy("holder_id").orderBy("session_start", "session_end")
-        reach = F.max(_seconds(F.col("session_end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
-        starts = intervals.withColumn(
-            "_new", F.when(reach.isNull() | (_seconds(F.col("session_start")) > reach + gap_seconds), 1).otherwise(0)
-        ).withColumn("_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        merged = starts.groupBy("holder_id", "_sid").agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("trades").cast("long").alias("trades"),
-        ).drop("_sid")
-        table.commit(untouched.unionByName(merged), batch_id)
+        merged = join_sessions(fresh.unionByName(near), ["holder_id"], gap_seconds).withColumn("deleted", F.lit(False))
+        absorbed = near.join(merged, ["holder_id", "session_start"], "left_anti").withColumn("deleted", F.lit(True))
+        table.write(merged.unionByName(absorbed), batch_id)
 
     return merge
 
@@ -241,9 +241,9 @@ def holder_sessions_stream(spark: SparkSession, landing: str, run: StreamRun, fi
     events = trades.select(
         "transaction_time", F.explode(F.array_distinct(F.array("buyer_id", "seller_id"))).alias("holder_id")
     ).filter(F.col("holder_id").isNotNull())
-    table = SnapshotTable(spark, run.output, SESSIONS)
+    table = ChangeTable(spark, run.output, SESSIONS)
     return _run(events.writeStream.outputMode("append").foreachBatch(merge_sessions(table)), run)
 
 
 def read_snapshot(spark: SparkSession, run: StreamRun, schema: T.StructType) -> DataFrame:
-    return SnapshotTable(spark, run.output, schema).read()
+    return ChangeTable(spark, run.output, schema).read()

@@ -40,14 +40,14 @@ def test_zero_prices_do_not_stop_a_report(spark):
 def test_merge_can_be_repeated_after_a_stop_between_its_writes(spark, tmp_path):
     table = PositionsTable(spark, str(tmp_path))
     table.merge(trades(spark, (1, AT, 5, 5, 7, 8)))
-    commit, more = table.nets.commit, trades(spark, (1, AT, 5, 5, 7, 8), (2, AT, 3, 3, 7, 8))
+    commit, more = table.nets.write, trades(spark, (1, AT, 5, 5, 7, 8), (2, AT, 3, 3, 7, 8))
 
     def stop(*_):
         raise KeyboardInterrupt
 
-    table.nets.commit = stop
+    table.nets.write = stop
     with pytest.raises(KeyboardInterrupt):
         table.merge(more)
-    table.nets.commit = commit
+    table.nets.write = commit
     table.merge(more)
     assert {r.shareholder_id: int(r.net) for r in table.nets.read().collect()} == {7: 8, 8: -8}

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from shareledger.operators import positions as P
 from shareledger.operators import reports as R
 from shareledger.operators import trading as TR
+from shareledger.reference_sql import reference_sql
 from shareledger.sources.market import load_market
+from shareledger.sources.positions_table import PositionsTable
 from shareledger.sources.schema import TRADE
 from shareledger.streaming import streams as ST
+from shareledger.streaming.sinks import ChangeTable
 
-from .compare import assert_same
+from .compare import assert_same, duck_rows
 from .conftest import data_dir
 
 
@@ -72,6 +76,35 @@ def test_daily_volume_stream_restart(spark, staged):
     assert_same(ST.read_snapshot(spark, run, ST.DAILY).collect(), TR.daily_stock_volume(m.trade).collect())
 
 
+def test_hourly_stream_restart(spark, staged):
+    root, run = _two_runs(spark, staged, lambda landing, run: ST.exchange_hourly_stream(spark, landing, run, 1))
+    expected = duck_rows(root, reference_sql()["exchange_hourly_stream"])
+    assert_same(ST.read_snapshot(spark, run, ST.HOURLY).collect(), expected)
+
+
+def test_a_batch_writes_only_what_it_changes(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), ST.DAILY)
+    rows = lambda *days: spark.createDataFrame([(1, date(2024, 1, d), n, None, None) for d, n in days], ST.DAILY)
+    assert table.read().count() == 0
+    table.write(rows(*[(d, 1) for d in range(1, 29)]), 0)
+    table.write(rows((3, 5)), 1)
+    table.write(rows((3, 6), (30, 1)), 2)
+    table.write(rows((3, 7)), 2)  # the same batch again, after a stop
+    table.write(rows((4, 0)).withColumn("deleted", F.lit(True)), 3)
+    assert table.changes().count() == 28 + 1 + 1 + 1
+    assert {(r.day.day, r.trades) for r in table.read().collect()} == {(d, 7 if d == 3 else 1) for d in range(1, 29) if d != 4}
+    assert {(r.day.day, r.trades) for r in table.read(below=2).collect()} == {(d, 5 if d == 3 else 1) for d in range(1, 29)}
+
+
+def test_merged_positions_match_the_whole_ledger(spark, tmp_path):
+    m = load_market(spark, data_dir("odd"))
+    table = PositionsTable(spark, str(tmp_path))
+    part = F.pmod(F.xxhash64("trade_id"), F.lit(3))
+    for batch in (m.trade.filter(part == 0), m.trade.filter(part <= 1), m.trade.filter(part <= 1), m.trade.filter(part == 2)):
+        table.merge(batch)
+    assert_same(table.positions(m.shareholder, m.company).collect(), P.shareholder_positions(m).collect())
+
+
 def test_alerts_stream_restart(spark, staged):
     m = load_market(spark, staged[0])
     root, run = _two_runs(spark, staged, lambda landing, run: ST.large_trade_alerts_stream(m, landing, run, files_per_batch=1))
@@ -80,9 +113,5 @@ def test_alerts_stream_restart(spark, staged):
 
 def test_sessions_stream_restart(spark, staged):
     root, run = _two_runs(spark, staged, lambda landing, run: ST.holder_sessions_stream(spark, landing, run, 1))
-    from shareledger.reference_sql import reference_sql
-
-    from .compare import duck_rows
-
     expected = duck_rows(root, reference_sql()["holder_trading_sessions"])
     assert_same(ST.read_snapshot(spark, run, ST.SESSIONS).collect(), expected)
