@@ -28,6 +28,7 @@ from ..operators import prices as PR
 from ..operators import quality as Q
 from ..operators import registry as RG
 from ..operators import reports as R
+from ..operators import statements as SM
 from ..operators import tax_lots as TX
 from ..operators import trading as TR
 from ..session import Scratch, checkpoint_root, folder_for, run_folder
@@ -333,6 +334,18 @@ def reverse_split_stocks(spark: SparkSession, root: str) -> DataFrame:
     return AC.reverse_split_stocks(m, RG.requests_of(log, "reverse_split")).write(run_folder(spark, "reverse_split_stocks"))
 
 
+# -- periodic holder reports ----------------------------------------------------------------
+
+
+def holder_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly statements of every shareholder, written as a published table."""
+    return _publish(spark, "holder_statements", SM.holder_statements(load_market(spark, root)))
+
+
+def month_end_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return SM.month_end_restatements(load_market(spark, root))
+
+
 # -- the whole change log ------------------------------------------------------------------
 
 
