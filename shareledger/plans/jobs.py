@@ -28,6 +28,7 @@ from ..operators import prices as PR
 from ..operators import quality as Q
 from ..operators import registry as RG
 from ..operators import reports as R
+from ..operators import risk as RK
 from ..operators import statements as SM
 from ..operators import tax_lots as TX
 from ..operators import trading as TR
@@ -346,6 +347,10 @@ def month_end_restatements(spark: SparkSession, root: str) -> DataFrame:
     return SM.month_end_restatements(load_market(spark, root))
 
 
+def holder_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    return RK.holder_value_at_risk(load_market(spark, root))
+
+
 # -- the whole change log ------------------------------------------------------------------
 
 
