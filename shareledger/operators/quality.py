@@ -21,11 +21,10 @@ from ..sources.schema import TRADE
 
 TRADE_COLUMNS = [f.name for f in TRADE.fields]
 
-QUARANTINE = T.StructType([T.StructField("trade_id", T.LongType()), T.StructField("reason", T.StringType())])
-
+#: what a trade refers to: name, kind of id, column
+REFERENCES = [("stock", "stock", "stock_id"), ("exchange", "exchange", "stock_ex_id"), ("buyer", "party", "buyer_id"), ("seller", "party", "seller_id")]
 
-def _flag(ids: DataFrame, key: str, flag: str) -> DataFrame:
-    return ids.select(F.col(key)).distinct().withColumn(flag, F.lit(True))
+QUARANTINE = T.StructType([T.StructField("trade_id", T.LongType()), T.StructField("reason", T.StringType())])
 
 
 def unknown_ids(m: Market, trades: DataFrame) -> DataFrame:
@@ -39,28 +38,30 @@ def unknown_ids(m: Market, trades: DataFrame) -> DataFrame:
         "party": m.shareholder.select(F.col("shareholder_id").alias("id")),
     }
     named = trades.select(F.inline(F.array(*[
-        F.struct(F.lit(role).alias("role"), F.col(c).alias("id"))
-        for role, c in [("stock", "stock_id"), ("exchange", "stock_ex_id"), ("party", "buyer_id"), ("party", "seller_id")]
+        F.struct(F.lit(role).alias("role"), F.col(column).alias("id")) for _, role, column in REFERENCES
     ]))).distinct()
     registry = reduce(DataFrame.unionByName, [ids.withColumn("role", F.lit(role)) for role, ids in known.items()])
     return Scratch(m.spark, "unknown-ids").settle(named.filter("id is not null").join(registry, ["role", "id"], "left_anti"))
 
 
+def _with_unknown(m: Market, trades: DataFrame) -> DataFrame:
+    """``trades`` with a flag for each of ``REFERENCES`` that leads nowhere, else NULL."""
+    unknown = unknown_ids(m, trades)
+    for name, role, column in REFERENCES:
+        ids = unknown.filter(F.col("role") == role).select(F.col("id").alias(column), F.lit(True).alias(f"_no_{name}"))
+        trades = trades.join(ids, column, "left")
+    return trades
+
+
 def checked_trades(m: Market, trades: DataFrame | None = None) -> DataFrame:
     """Every row of ``trades`` (default: the ledger) with ``reason``: the first ingest rule it breaks, or NULL.
 
     Rules in order: shares above zero, stock of some company, exchange NULL or known,
     buyer and seller each NULL or a known shareholder.
     """
-    rows = trades if trades is not None else m.trade
-    unknown = unknown_ids(m, rows)
-    rules = [("non_positive_shares", F.col("shares") > 0)]
-    for name, role, column in [("stock", "stock", "stock_id"), ("exchange", "exchange", "stock_ex_id"),
-                               ("buyer", "party", "buyer_id"), ("seller", "party", "seller_id")]:
-        ids = unknown.filter(F.col("role") == role).select(F.col("id").alias(column), F.lit(True).alias(f"_no_{name}"))
-        rows = rows.join(ids, column, "left")
-        rules.append((f"unknown_{name}", F.col(f"_no_{name}").isNull()))
-    return rows.select(*TRADE_COLUMNS, first_failure(rules).alias("reason"))
+    rows = _with_unknown(m, trades if trades is not None else m.trade)
+    known = [(f"unknown_{name}", F.col(f"_no_{name}").isNull()) for name, *_ in REFERENCES]
+    return rows.select(*TRADE_COLUMNS, first_failure([("non_positive_shares", F.col("shares") > 0), *known]).alias("reason"))
 
 
 def _valid(checked: DataFrame) -> DataFrame:
@@ -98,31 +99,22 @@ def ingest_trades(m: Market, folder: str) -> DataFrame:
 
 def snapshot_validation(m: Market) -> DataFrame:
     """(table_name, rule, violations): one row per integrity rule, zero counts included."""
-    per_id = m.trade.groupBy("trade_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.first(c).alias(c) for c in TRADE_COLUMNS if c != "trade_id"],
-    )
-    stocks = _flag(m.company.filter(F.col("stock_id").isNotNull()), "stock_id", "_stock_ok")
-    exchanges = _flag(m.stock_exchange, "stock_ex_id", "_ex_ok")
-    holders = m.shareholder.select("shareholder_id").distinct()
-    listed = m.stock_listing.select("stock_id", "stock_ex_id").distinct().withColumn("_listed", F.lit(True))
-    t = (
-        per_id.join(stocks, "stock_id", "left")
-        .join(exchanges, "stock_ex_id", "left")
-        .join(holders.select(F.col("shareholder_id").alias("buyer_id"), F.lit(True).alias("_b")), "buyer_id", "left")
-        .join(holders.select(F.col("shareholder_id").alias("seller_id"), F.lit(True).alias("_s")), "seller_id", "left")
-        .join(listed, ["stock_id", "stock_ex_id"], "left")
-    )
-    trade_counts = t.agg(
-        F.count_if(F.col("_copies") > 1).alias("repeated_trade_id"),
-        F.count_if(F.col("_stock_ok").isNull()).alias("unknown_stock"),
-        F.count_if(F.col("stock_ex_id").isNotNull() & F.col("_ex_ok").isNull()).alias("unknown_exchange"),
-        F.count_if(
-            (F.col("buyer_id").isNotNull() & F.col("_b").isNull()) | (F.col("seller_id").isNotNull() & F.col("_s").isNull())
-        ).alias("unknown_party"),
-        F.count_if(F.col("_ex_ok").isNotNull() & F.col("_listed").isNull()).alias("unlisted_exchange"),
-        F.count_if(F.col("shares") <= 0).alias("non_positive_shares"),
+    pair = ["stock_id", "stock_ex_id"]
+    traded = m.trade.select(*pair).distinct().join(m.stock_exchange, "stock_ex_id", "left_semi")
+    unlisted = Scratch(m.spark, "unlisted").settle(traded.join(m.stock_listing, pair, "left_anti")).withColumn("_unlisted", F.lit(True))
+    rows = _with_unknown(m, m.trade).join(unlisted, pair, "left")
+    broken = {
+        "unknown_stock": F.col("_no_stock").isNotNull(),
+        "unknown_exchange": F.col("_no_exchange").isNotNull(),
+        "unknown_party": F.coalesce("_no_buyer", "_no_seller").isNotNull(),
+        "unlisted_exchange": F.col("_unlisted").isNotNull(),
+        "non_positive_shares": F.col("shares") <= 0,
+    }
+    # copies of a trade are identical, so only its id and the rules it breaks are shuffled
+    per_id = rows.select("trade_id", *[flag.alias(rule) for rule, flag in broken.items()]).groupBy("trade_id").agg(
+        (F.count(F.lit(1)) > 1).alias("repeated_trade_id"), *[F.max(rule).alias(rule) for rule in broken]
     )
+    trade_counts = per_id.agg(*[F.count_if(rule).alias(rule) for rule in ("repeated_trade_id", *broken)])
     trade_rows = trade_counts.select(
         F.inline(F.array(*[
             F.struct(F.lit("trade").alias("table_name"), F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations"))
