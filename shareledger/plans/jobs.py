@@ -247,6 +247,10 @@ def ownership_concentration(spark: SparkSession, root: str) -> DataFrame:
     return H.ownership_concentration(load_market(spark, root))
 
 
+def common_ownership(spark: SparkSession, root: str) -> DataFrame:
+    return H.common_ownership(load_market(spark, root))
+
+
 def reconcile_outstanding(spark: SparkSession, root: str) -> DataFrame:
     return H.reconcile_outstanding(load_market(spark, root))
 
