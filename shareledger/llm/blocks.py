@@ -13,9 +13,21 @@ from urllib.parse import unquote, urlparse
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: columns of a table of blocks
 BLOCKS = "shard int, block binary"
+#: text that the keys of one shard come from, at most; a task holds a whole shard
+SHARD_BYTES = 1 << 26
+#: files that a table keeps mapped at once; each takes a file handle
+MAPPED = 256
+
+
+def shards_for(docs: DataFrame) -> int:
+    """The number of shards for keys from the ``text`` of ``docs``: as many as shuffle partitions, more for much text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -75,18 +87,29 @@ def save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(part, os.path.join(folder, f"{name}.npy"))
 
 
+class Arrays:
+    """The arrays saved in a folder, mapped into memory when asked for. A missing file is an error."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.maps: dict[str, np.ndarray] = {}
+
+    def load(self, name: str) -> np.ndarray:
+        if name not in self.maps:
+            if len(self.maps) >= MAPPED:
+                self.maps.clear()
+            self.maps[name] = np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r")
+        return self.maps[name]
+
+
 class HashTable:
-    """Values by key in the files ``<name>-<shard>`` (sorted keys) and ``<name>-value-<shard>``."""
+    """Values by key in the files ``<name>-<shard>`` (sorted keys) and ``<name>-value-<shard>``.
 
-    def __init__(self, folder: str, name: str, shards: int):
-        self.folder, self.name, self.shards = folder, name, shards
-        self.maps: dict[int, tuple[np.ndarray, np.ndarray] | None] = {}
+    ``filled`` are the shards that were written; the others have no keys.
+    """
 
-    def _shard(self, s: int) -> tuple[np.ndarray, np.ndarray] | None:
-        if s not in self.maps:
-            paths = [os.path.join(self.folder, f"{self.name}{part}-{s}.npy") for part in ("", "-value")]
-            self.maps[s] = tuple(np.load(p, mmap_mode="r") for p in paths) if os.path.exists(paths[0]) else None
-        return self.maps[s]
+    def __init__(self, folder: str, name: str, shards: int, filled: frozenset[int]):
+        self.name, self.shards, self.filled, self.arrays = name, shards, filled, Arrays(folder)
 
     def get(self, keys: np.ndarray, route: np.ndarray, missing: int) -> np.ndarray:
         """The value of each key; ``route`` is the hash by which keys were dealt to shards."""
@@ -95,8 +118,8 @@ class HashTable:
         order = np.argsort(of, kind="stable")
         cuts = np.searchsorted(of[order], np.arange(self.shards + 1)).tolist()
         for s, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if b > a and (shard := self._shard(s)) and len(shard[0]):
-                known, some = shard[0], wanted[order[a:b]]
+            if b > a and s in self.filled and len(known := self.arrays.load(f"{self.name}-{s}")):
+                some, values = wanted[order[a:b]], self.arrays.load(f"{self.name}-value-{s}")
                 at = np.minimum(np.searchsorted(known, some), len(known) - 1)
-                found[order[a:b]] = np.where(known[at] == some, shard[1][at], missing)
+                found[order[a:b]] = np.where(known[at] == some, values[at], missing)
         return found[back]

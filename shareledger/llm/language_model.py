@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shareledger.llm.blocks import BLOCKS, HashTable, mounted, save, shard_of, sum_by_key, to_blocks, unpack
+from shareledger.llm.blocks import BLOCKS, Arrays, HashTable, mounted, save, shard_of, shards_for, sum_by_key, to_blocks, unpack
 from shareledger.llm.words import LOWER, NOT_SPACE, find_words, hash_ranges, mix, slices
 from shareledger.session import Scratch
 
@@ -59,17 +59,15 @@ def with_edges(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Vocabulary:
-    """The sorted word hashes of all shards, mapped into memory; ids count from 1 across shards."""
+    """The sorted word hashes of all shards, mapped into memory; ids count from 1 across shards.
 
-    def __init__(self, folder: str, sizes: list[int]):
-        self.folder, self.offsets = folder, np.r_[1, 1 + np.cumsum(sizes)].astype(np.int64)
-        self.maps: dict[str, np.ndarray] = {}
-        self.seen = HashTable(folder, "pair", len(sizes))
+    ``pair_shards`` are the shards that hold pairs, once these are counted.
+    """
 
-    def load(self, name: str) -> np.ndarray:
-        if name not in self.maps:
-            self.maps[name] = np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r")
-        return self.maps[name]
+    def __init__(self, folder: str, sizes: list[int], pair_shards: frozenset[int] = frozenset()):
+        self.offsets = np.r_[1, 1 + np.cumsum(sizes)].astype(np.int64)
+        self.arrays = Arrays(folder)
+        self.seen = HashTable(folder, "pair", len(sizes), pair_shards)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """The id of each word, -1 for an unknown one."""
@@ -78,7 +76,7 @@ class Vocabulary:
         cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1)).tolist()
         for s, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a and self.offsets[s + 1] > self.offsets[s]:
-                known = self.load(f"word-{s}")
+                known = self.arrays.load(f"word-{s}")
                 at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
                 found[a:b] = np.where(known[at] == keys[a:b], at + self.offsets[s], -1)
         return found[back]
@@ -90,7 +88,7 @@ class Vocabulary:
         cuts = np.searchsorted(keys, self.offsets).tolist()
         for s, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
-                out[a:b] = self.load(f"facts-{s}")[keys[a:b] - self.offsets[s]]
+                out[a:b] = self.arrays.load(f"facts-{s}")[keys[a:b] - self.offsets[s]]
         return out[back]
 
     def pairs(self, before: np.ndarray, now: np.ndarray) -> np.ndarray:
@@ -123,6 +121,7 @@ class Model(NamedTuple):
 
     folder: str
     sizes: list[int]
+    pair_shards: frozenset[int]
     tokens: int
     kinds: int
     pairs: int
@@ -152,10 +151,10 @@ def count_model(docs: DataFrame) -> Model:
     """Count a model over the ``text`` of all ``docs``; a null text is an empty document.
 
     Words are runs of anything but ASCII white space, without regard to the case of A-Z. The
-    number of shards is ``spark.sql.shuffle.partitions``. Holds up to 2^32 distinct words.
+    number of shards follows from the size of the texts. Holds up to 2^32 distinct words.
     """
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards_for(docs)
     scratch = Scratch(spark, "language-model")
     folder = os.path.join(mounted(scratch.folder), "model")
 
@@ -198,12 +197,12 @@ def count_model(docs: DataFrame) -> Model:
         seen = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
         tally = [[*seen, len(keys)]] + [None] * blocks.num_rows
         return pa.table({"shard": pa.concat_arrays([pa.array([-1], pa.int32()), blocks["shard"]]),
-                         "block": pa.concat_arrays([pa.array([b""]), blocks["block"]]), "tally": pa.array(tally, pa.list_(pa.int64()))})
+                         "block": pa.concat_arrays([pa.array([str(shard).encode()]), blocks["block"]]), "tally": pa.array(tally, pa.list_(pa.int64()))})
 
     def write_facts(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py() - 1
+        shard, written = table["shard"][0].as_py() - 1, None
         if shard == -2:
-            tally = np.sum(table["tally"].to_pylist(), axis=0)
+            tally, written = np.sum(table["tally"].to_pylist(), axis=0), [int(b) for b in table["block"].to_pylist()]
         else:
             parts = [_facts(b) for b in table["block"].to_pylist()]
             ids, found = sum_by_key(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]).astype(np.int64))
@@ -215,11 +214,14 @@ def count_model(docs: DataFrame) -> Model:
                 facts[ids.astype(np.int64) - offsets[shard], 1:] = found
                 save(folder, f"facts-{shard}", facts.astype(np.uint32) if facts.max(initial=0) < 1 << 32 else facts)
                 tally = np.bincount(np.minimum(facts[:, 4], 5), minlength=6)[1:5]
-        return pa.table({"shard": pa.array([shard], pa.int32()), "tally": pa.array([tally.tolist()], pa.list_(pa.int64()))})
+        return pa.table({"shard": pa.array([shard], pa.int32()), "tally": pa.array([tally.tolist()], pa.list_(pa.int64())),
+                         "written": pa.array([written], pa.list_(pa.int32()))})
 
     offsets = Vocabulary(folder, sizes).offsets
     counted = texts.mapInArrow(pairs, BLOCKS).groupBy("shard").applyInArrow(write_pairs, BLOCKS + ", tally array<bigint>")
-    tallies = {r.shard: np.array(r.tally) for r in counted.groupBy("shard").applyInArrow(write_facts, "shard int, tally array<bigint>").collect()}
+    facts = counted.groupBy("shard").applyInArrow(write_facts, "shard int, tally array<bigint>, written array<int>").collect()
+    tallies = {r.shard: np.array(r.tally) for r in facts}
+    pair_shards = frozenset(s for r in facts for s in r.written or ())
     n_docs = docs.count()
     seen = tallies.get(-2, np.zeros(5, np.int64))
     edge = tallies.get(-1, np.zeros(4, np.int64))
@@ -227,7 +229,7 @@ def count_model(docs: DataFrame) -> Model:
     once = once + np.bincount([min(edge[3], 5)], minlength=6)[1:5]
     kinds, off = sum(sizes) + (n_docs > 0), discounts(once)
     spare = float(once[:2] @ off[1:3] + (kinds - once[:2].sum()) * off[3]) / seen[4] if seen[4] else 1.0
-    return Model(folder, sizes, total + n_docs, kinds, int(seen[4]), np.r_[n_docs, edge], discounts(seen[:4]), off, spare)
+    return Model(folder, sizes, pair_shards, total + n_docs, kinds, int(seen[4]), np.r_[n_docs, edge], discounts(seen[:4]), off, spare)
 
 
 def _facts(block: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -265,7 +267,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model.folder, model.sizes)
+        vocabulary = Vocabulary(model.folder, model.sizes, model.pair_shards)
         for batch in batches:
             for row, hashes, first in tokens(batch["text"]):
                 before, now, begin = with_edges(vocabulary.ids(hashes), first)

@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shareledger.llm.blocks import BLOCKS, HashTable, mounted, save, shard_of, sum_by_key, to_blocks, unpack
+from shareledger.llm.blocks import BLOCKS, Arrays, HashTable, mounted, save, shard_of, shards_for, sum_by_key, to_blocks, unpack
 from shareledger.llm.suffix_array import suffix_array
 from shareledger.llm.words import hash_ranges, hash_windows, slices
 from shareledger.session import Scratch
@@ -152,7 +152,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     which share their id. A null text counts as empty.
     """
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards_for(docs)
     folder = os.path.join(mounted(Scratch(spark, "suffix-dedup").folder), "runs")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -184,10 +184,10 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         shard = table["shard"][0].as_py()
         save(folder, f"anchor-value-{shard}", np.ones((counts > 1).sum(), np.uint8))
         save(folder, f"anchor-{shard}", keys[counts > 1])
-        return pa.table({"n": [int((counts > 1).sum())]})
+        return pa.table({"shard": pa.array([shard], pa.int32())})
 
     def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = HashTable(folder, "anchor", shards)
+        known = HashTable(folder, "anchor", shards, with_anchors)
         for ids, _, runs in scan(batches):
             found = known.get(runs.anchor, runs.anchor, missing=0) > 0
             anchor, text, doc = runs.anchor[found], runs.text[found], ids[runs.row[found]]
@@ -206,10 +206,10 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         for name, keys, values in (("first", text[order], doc[order]), ("varied", varied, np.ones(len(varied), np.uint8))):
             save(folder, f"{name}-value-{shard}", values)
             save(folder, f"{name}-{shard}", keys)
-        return pa.table({"n": [len(varied)]})
+        return pa.table({"shard": pa.array([shard], pa.int32())})
 
     def varied_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        varied, first = HashTable(folder, "varied", shards), HashTable(folder, "first", shards)
+        varied, first = (HashTable(folder, name, shards, with_runs) for name in ("varied", "first"))
         for ids, data, runs in scan(batches):
             some = np.flatnonzero(varied.get(runs.anchor, runs.anchor, missing=0) > 0)
             doc = ids[runs.row[some]]
@@ -238,10 +238,11 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
         save(folder, f"docs-{shard}", np.concatenate(least))
         save(folder, f"string-value-{shard}", begin[order])
         save(folder, f"string-{shard}", text[found][order])
-        return pa.table({"n": [len(found)]})
+        return pa.table({"shard": pa.array([shard], pa.int32())})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, string = HashTable(folder, "first", shards), HashTable(folder, "string", shards)
+        first, string = HashTable(folder, "first", shards, with_runs), HashTable(folder, "string", shards, with_strings)
+        least = Arrays(folder)
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         for batch in batches:
             ids, rows = _doc_ids(batch), []
@@ -257,7 +258,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
                 of = shard_of(runs.anchor[rest], shards)
                 for k in np.flatnonzero(begin >= 0).tolist():
                     r, count = rest[k], runs.last[rest[k]] - runs.first[rest[k]] + 1
-                    docs_there = _docs(folder, int(of[k]))[begin[k] : begin[k] + count]
+                    docs_there = least.load(f"docs-{of[k]}")[begin[k] : begin[k] + count]
                     gone = runs.first[r] + np.flatnonzero(docs_there < own[r])
                     np.add.at(edges, gone, 1)
                     np.add.at(edges, gone + LENGTH, -1)
@@ -273,23 +274,13 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
             columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names)
 
-    texts.mapInArrow(anchors, BLOCKS).groupBy("shard").applyInArrow(write_anchors, "n long").collect()
-    texts.mapInArrow(shared_runs, BLOCKS).groupBy("shard").applyInArrow(write_runs, "n long").collect()
+    def written(table: DataFrame, write) -> frozenset[int]:
+        return frozenset(r.shard for r in table.groupBy("shard").applyInArrow(write, "shard int").collect())
+
+    with_anchors = written(texts.mapInArrow(anchors, BLOCKS), write_anchors)
+    with_runs = written(texts.mapInArrow(shared_runs, BLOCKS), write_runs)
     strings = texts.mapInArrow(varied_runs, "shard int, anchor long, text long, doc long, bytes binary")
-    strings.groupBy("shard").applyInArrow(write_strings, "n long").collect()
+    with_strings = written(strings, write_strings)
     return texts.mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
-
-
-def _docs(folder: str, shard: int) -> np.ndarray:
-    """The first documents of the strings of one shard, mapped once per worker."""
-    key = (folder, shard)
-    if key not in _MAPPED:
-        if len(_MAPPED) > 4096:
-            _MAPPED.clear()
-        _MAPPED[key] = np.load(os.path.join(folder, f"docs-{shard}.npy"), mmap_mode="r")
-    return _MAPPED[key]
-
-
-_MAPPED: dict[tuple[str, int], np.ndarray] = {}

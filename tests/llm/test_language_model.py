@@ -3,9 +3,10 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from shareledger.llm import language_model
+from shareledger.llm import blocks, language_model
 from tests.llm.corpus import SCHEMA, made_up_rows
 
 END = b"\n"
@@ -61,3 +62,22 @@ def test_empty_model(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     model = language_model.count_model(docs.limit(0))
     assert [r.n_known for r in language_model.score_documents(docs, model).collect()] == [0, 0]
+
+
+def test_large_corpora_get_more_shards(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up_rows(seed=4, n=200), SCHEMA)
+    usual = language_model.count_model(docs)
+    monkeypatch.setattr(blocks, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(blocks, "MAPPED", 3)
+    model = language_model.count_model(docs)
+    assert len(model.sizes) > 20 > len(usual.sizes)
+    rows, again = ({(r.doc_id, r.n_tokens): r for r in language_model.score_documents(docs, m).collect()} for m in (usual, model))
+    assert rows.keys() == again.keys()
+    assert all(again[k].score == pytest.approx(rows[k].score) for k in rows)
+
+
+def test_a_lost_file_is_an_error(spark, tmp_path):
+    blocks.save(str(tmp_path), "key-0", np.arange(9, dtype=np.uint64))
+    table = blocks.HashTable(str(tmp_path), "key", 1, frozenset([0]))
+    with pytest.raises(FileNotFoundError):
+        table.get(np.arange(3, dtype=np.uint64), np.arange(3, dtype=np.uint64), missing=0)
