@@ -91,3 +91,9 @@ class Scratch:
         path = os.path.join(self.folder, f"t{self._n:05d}")
         df.write.parquet(path)
         return self.spark.read.parquet(path)
+
+    def append(self, name, df):
+        """Add rows to the table ``name`` of this run and return all of it."""
+        path = os.path.join(self.folder, name)
+        df.write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
