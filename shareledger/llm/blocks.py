@@ -22,6 +22,8 @@ BLOCKS = "shard int, block binary"
 SHARD_BYTES = 1 << 26
 #: files that a table keeps mapped at once; each takes a file handle
 MAPPED = 256
+#: and the bytes in them, unless one file has more; what a task has read of them counts as its memory
+MAPPED_BYTES = 1 << 27
 
 
 def shards_for(docs: DataFrame) -> int:
@@ -96,9 +98,10 @@ class Arrays:
 
     def load(self, name: str) -> np.ndarray:
         if name not in self.maps:
-            if len(self.maps) >= MAPPED:
+            values = np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r")
+            if len(self.maps) >= MAPPED or sum(m.nbytes for m in self.maps.values()) + values.nbytes > MAPPED_BYTES:
                 self.maps.clear()
-            self.maps[name] = np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r")
+            self.maps[name] = values
         return self.maps[name]
 
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from shareledger.llm.blocks import BLOCKS, Arrays, HashTable, mounted, save, shard_of, shards_for, sum_by_key, to_blocks, unpack
 from shareledger.llm.suffix_array import suffix_array
-from shareledger.llm.words import hash_ranges, hash_windows, slices
+from shareledger.llm.words import hash_ranges, hash_windows, mix, slices
 from shareledger.session import Scratch
 
 LENGTH = 50
@@ -130,6 +130,11 @@ def equal_strings(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return [out[e - s : e - LENGTH + 1] for s, e in zip(sizes.tolist(), ends.tolist())]
 
 
+def _spread(anchor: np.ndarray) -> np.ndarray:
+    """The hash by which anchors are dealt to shards. Anchors are least hashes, so nearly all are small themselves."""
+    return mix(anchor)
+
+
 def _together(anchor: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut rows in order of ``anchor`` into parts of about ``SORTED_BYTES``; an anchor stays in one part."""
     begin, bytes_before = 0, np.r_[0, np.cumsum(sizes)]
@@ -176,7 +181,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
 
     def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, counts = sum_by_key(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]))
-        return to_blocks(shard_of(keys, shards), shards, keys, np.minimum(counts, 2).astype(np.uint8))
+        return to_blocks(shard_of(_spread(keys), shards), shards, keys, np.minimum(counts, 2).astype(np.uint8))
 
     def write_anchors(table: pa.Table) -> pa.Table:
         parts = [unpack(b, np.uint64, np.uint8) for b in table["block"].to_pylist()]
@@ -189,10 +194,10 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = HashTable(folder, "anchor", shards, with_anchors)
         for ids, _, runs in scan(batches):
-            found = known.get(runs.anchor, runs.anchor, missing=0) > 0
+            found = known.get(runs.anchor, _spread(runs.anchor), missing=0) > 0
             anchor, text, doc = runs.anchor[found], runs.text[found], ids[runs.row[found]]
             once = _first_of([anchor, text, doc])
-            yield to_blocks(shard_of(anchor[once], shards), shards, anchor[once], text[once], doc[once])
+            yield to_blocks(shard_of(_spread(anchor[once]), shards), shards, anchor[once], text[once], doc[once])
 
     def write_runs(table: pa.Table) -> pa.Table:
         parts = [unpack(b, np.uint64, np.uint64, np.int64) for b in table["block"].to_pylist()]
@@ -211,14 +216,14 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     def varied_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         varied, first = (HashTable(folder, name, shards, with_runs) for name in ("varied", "first"))
         for ids, data, runs in scan(batches):
-            some = np.flatnonzero(varied.get(runs.anchor, runs.anchor, missing=0) > 0)
+            some = np.flatnonzero(varied.get(runs.anchor, _spread(runs.anchor), missing=0) > 0)
             doc = ids[runs.row[some]]
-            here = first.get(runs.text[some], runs.anchor[some], missing=-1) == doc  # each distinct run comes from its first document
+            here = first.get(runs.text[some], _spread(runs.anchor[some]), missing=-1) == doc  # each distinct run comes from its first document
             some, doc = some[here], doc[here]
             once = _first_of([runs.text[some], doc])
             some, doc = some[once], doc[once]
             yield pa.RecordBatch.from_arrays([
-                pa.array(shard_of(runs.anchor[some], shards).astype(np.int32)), pa.array(runs.anchor[some].view(np.int64)),
+                pa.array(shard_of(_spread(runs.anchor[some]), shards).astype(np.int32)), pa.array(runs.anchor[some].view(np.int64)),
                 pa.array(runs.text[some].view(np.int64)), pa.array(doc),
                 pa.array([data[s : e + LENGTH].tobytes() for s, e in zip(runs.first[some].tolist(), runs.last[some].tolist())], pa.binary()),
             ], ["shard", "anchor", "text", "doc", "bytes"])
@@ -249,14 +254,15 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
             for row, end, data, offsets in slices(batch["text"]):
                 runs = find_runs(data, offsets)
                 own = ids[row:end][runs.row]
-                whole = first.get(runs.text, runs.anchor, missing=np.iinfo(np.int64).max) < own
+                whole = first.get(runs.text, _spread(runs.anchor), missing=np.iinfo(np.int64).max) < own
                 edges = np.zeros(len(data) + 1, np.int32)
                 np.add.at(edges, runs.first[whole], 1)
                 np.add.at(edges, runs.last[whole] + LENGTH, -1)
                 rest = np.flatnonzero(~whole)
-                begin = string.get(runs.text[rest], runs.anchor[rest], missing=-1)
-                of = shard_of(runs.anchor[rest], shards)
-                for k in np.flatnonzero(begin >= 0).tolist():
+                route = _spread(runs.anchor[rest])
+                begin, of = string.get(runs.text[rest], route, missing=-1), shard_of(route, shards)
+                found = np.flatnonzero(begin >= 0)
+                for k in found[np.argsort(of[found], kind="stable")].tolist():  # one shard after another
                     r, count = rest[k], runs.last[rest[k]] - runs.first[rest[k]] + 1
                     docs_there = least.load(f"docs-{of[k]}")[begin[k] : begin[k] + count]
                     gone = runs.first[r] + np.flatnonzero(docs_there < own[r])
@@ -275,7 +281,8 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names)
 
     def written(table: DataFrame, write) -> frozenset[int]:
-        return frozenset(r.shard for r in table.groupBy("shard").applyInArrow(write, "shard int").collect())
+        # a given number of partitions, as small ones would be joined and their shards sorted by few tasks
+        return frozenset(r.shard for r in table.repartition(shards, "shard").groupBy("shard").applyInArrow(write, "shard int").collect())
 
     with_anchors = written(texts.mapInArrow(anchors, BLOCKS), write_anchors)
     with_runs = written(texts.mapInArrow(shared_runs, BLOCKS), write_runs)

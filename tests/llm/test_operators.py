@@ -1,5 +1,6 @@
 """Each operator against a plain version on a small made-up corpus, and on empty tables."""
 
+import glob
 import hashlib
 import itertools
 import random
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from shareledger.llm import decontamination, language_id, line_dedup, mixing, neighbours, quality, simhash
 from shareledger.llm import substring_dedup, suffix_dedup
 from shareledger.llm.suffix_array import suffix_array
+from shareledger.session import checkpoint_root
 from tests.llm.corpus import SCHEMA, made_up_rows
 
 
@@ -50,6 +52,17 @@ def test_earlier_passages_match_a_scan(docs, rows):
         assert (row.n_removed, row.n_spans, row.kept_sha256) == (gone.sum(), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_shards_of_passages_have_equal_parts(spark):
+    letters = random.Random(5)
+    texts = ["".join(letters.choices("abcdefgh ", k=4000)) for _ in range(10)]
+    copied = spark.createDataFrame([(k, texts[k % 10]) for k in range(20)], "doc_id long, text string")
+    before = set(glob.glob(f"{checkpoint_root(spark)}/suffix-dedup/*"))
+    assert suffix_dedup.remove_earlier_passages(copied).agg(F.sum("n_removed")).first()[0] == 40000
+    (folder,) = set(glob.glob(f"{checkpoint_root(spark)}/suffix-dedup/*")) - before
+    sizes = [len(np.load(f)) for f in glob.glob(f"{folder}/runs/first-[0-9]*.npy")]
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+
+
 def test_contamination_matches_a_scan(spark, docs, rows):
     items = [(1, rows[0][1]), (2, "  Which ;; with"), (2, "which with"), (3, None), (4, "..."), (None, "the and"), (10, rows[0][1][:200])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
