@@ -1,25 +1,28 @@
 """Structured Streaming jobs over the trade ledger read as a stream of Parquet files.
 
 Trades arrive as files matching ``trade*.parquet`` in a landing folder, read with the
-declared schema. Every stream first drops repeated deliveries with a stateful
-``dropDuplicates`` on ``trade_id`` (kept in the checkpoint, so a redelivery is
-recognised however late it comes), then:
-
-* positions, daily volume and hourly exchange volume are streaming aggregations in
-  update mode whose changed rows go to a ``ChangeTable``;
-* large-trade alerts are appended to a Parquet file sink, whose commit log makes the
-  output exactly-once across restarts;
+declared schema. Every stream first drops repeated deliveries: the ids of all trades that
+came before are kept in the checkpoint, so a redelivery is recognised however late it
+comes. What is left of a batch is then processed as a table:
+
+* positions, daily volume and hourly exchange volume add the batch's sums to the stored
+  ones, and the changed rows go to a ``ChangeTable``;
+* large-trade alerts are written to a folder for each batch, which a batch repeated after a
+  stop replaces;
 * trading sessions are merged per micro-batch: only stored sessions near a new
   trade are re-read and re-sessionized with it, so late trades join or bridge
   sessions correctly.
 
 No watermark is used: the jobs promise results over every row, however late, so no
-state may be dropped. The state store is RocksDB-backed (``session.SCALE_CONFIG``).
+state may be dropped. Ids and sums are Parquet tables rather than a state store: a store
+holds every key in the memory or on the local disk of one executor, while tables are
+joined and aggregated with sorts that spill.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -80,6 +83,43 @@ def _run(writer, run: StreamRun, once: bool = True):
     return q
 
 
+IDS = T.StructType([T.StructField("trade_id", T.LongType())])
+
+
+def _new_trades(trades: DataFrame, run: StreamRun, write: Callable[[DataFrame, int], None]):
+    """Start a stream that gives ``write`` those trades of each batch that never came before, and the batch's number.
+
+    Only the stored ids within the batch's range are looked up. Trades mostly arrive in the
+    order of their ids, so that a batch rarely meets those of earlier ones.
+    """
+    ids = ChangeTable(trades.sparkSession, os.path.join(run.checkpoint, "trade_ids"), IDS, keys=1)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch
+        if batch_id:
+            least, most = batch.agg(F.min("trade_id"), F.max("trade_id")).first()
+            seen = ids.changes(below=batch_id).filter(F.col("trade_id").between(least, most))
+            fresh = batch.join(seen.select("trade_id"), "trade_id", "left_anti")
+        write(fresh.dropDuplicates(["trade_id"]), batch_id)
+        ids.write(batch.select("trade_id"), batch_id)
+
+    return _run(trades.writeStream.foreachBatch(each), run)
+
+
+def _keep_sums(table: ChangeTable, sums: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Adds the ``sums`` over the trades of each batch to those that ``table`` holds for the same keys."""
+
+    def write(trades: DataFrame, batch_id: int) -> None:
+        new = sums(trades)
+        if batch_id:
+            new = Scratch(table.spark, "sums").settle(new)
+            stored = table.read(batch_id, of=new.select(*table.keys))
+            new = new.unionByName(stored).groupBy(*table.keys).agg(*[F.sum(v).alias(v) for v in table.values])
+        table.write(new, batch_id)
+
+    return write
+
+
 # -- positions ------------------------------------------------------------------------------
 
 FLOW_STATE = T.StructType([
@@ -90,12 +130,12 @@ FLOW_STATE = T.StructType([
 
 def positions_stream(spark: SparkSession, landing: str, run: StreamRun, files_per_batch: int | None = None):
     """Keep per (holder, stock) bought and sold totals current; returns the started query."""
-    trades = trade_stream(spark, landing, files_per_batch).dropDuplicates(["trade_id"])
-    flows = legs(trades).groupBy("holder_id", "stock_id").agg(
-        F.sum("bought").alias("bought"), F.sum("sold").alias("sold")
-    )
-    table = ChangeTable(spark, run.output, FLOW_STATE)
-    return _run(flows.writeStream.outputMode("update").foreachBatch(table.write), run)
+    trades = trade_stream(spark, landing, files_per_batch).select("trade_id", "stock_id", "shares", "buyer_id", "seller_id")
+
+    def flows(new: DataFrame) -> DataFrame:
+        return legs(new).groupBy("holder_id", "stock_id").agg(F.sum("bought").alias("bought"), F.sum("sold").alias("sold"))
+
+    return _new_trades(trades, run, _keep_sums(ChangeTable(spark, run.output, FLOW_STATE), flows))
 
 
 def read_positions(m: Market, run: StreamRun) -> DataFrame:
@@ -140,17 +180,21 @@ HOURLY = T.StructType([
 
 def exchange_hourly_stream(spark: SparkSession, landing: str, run: StreamRun, files_per_batch: int | None = None):
     """Trades and shares per exchange in hourly tumbling windows."""
-    trades = trade_stream(spark, landing, files_per_batch).dropDuplicates(["trade_id"])
-    hourly = (
-        trades.filter(F.col("stock_ex_id").isNotNull())
-        .groupBy("stock_ex_id", F.window("transaction_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("trades"), F.sum("shares").alias("shares"))
-        .select(
-            "stock_ex_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trades", "shares"
-        )
+    trades = (
+        trade_stream(spark, landing, files_per_batch).filter(F.col("stock_ex_id").isNotNull())
+        .select("trade_id", "stock_ex_id", "transaction_time", "shares")
     )
-    table = ChangeTable(spark, run.output, HOURLY)
-    return _run(hourly.writeStream.outputMode("update").foreachBatch(table.write), run)
+
+    def hourly(new: DataFrame) -> DataFrame:
+        return (
+            new.groupBy("stock_ex_id", F.window("transaction_time", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("trades"), F.sum("shares").alias("shares"))
+            .select(
+                "stock_ex_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trades", "shares"
+            )
+        )
+
+    return _new_trades(trades, run, _keep_sums(ChangeTable(spark, run.output, HOURLY, keys=3), hourly))
 
 
 # -- large trade alerts -----------------------------------------------------------------------
@@ -162,24 +206,25 @@ def large_trade_alerts_stream(
     m: Market, landing: str, run: StreamRun, min_shares: int = 50000, files_per_batch: int | None = None
 ):
     """Append one alert per listed exchange trade above ``min_shares``; never repeated."""
-    trades = (
-        trade_stream(m.spark, landing, files_per_batch)
-        .filter((F.col("shares") > min_shares) & F.col("stock_ex_id").isNotNull())
-        .dropDuplicates(["trade_id"])
-    )
+    trades = trade_stream(m.spark, landing, files_per_batch).filter(
+        (F.col("shares") > min_shares) & F.col("stock_ex_id").isNotNull()
+    ).select("trade_id", "stock_id", "stock_ex_id", "shares", "price_total")
     ex = m.stock_exchange.select("stock_ex_id", F.col("symbol").alias("stock_exchange_symbol"), "currency_id")
-    alerts = (
-        trades.join(ex, "stock_ex_id")
-        .join(issuers(m.company).select("stock_id", F.col("issuer_name").alias("company_name")), "stock_id")
-        .join(m.stock_listing.select("stock_id", "stock_ex_id", "stock_symbol"), ["stock_id", "stock_ex_id"])
-        .join(m.currency.select("currency_id", "symbol"), "currency_id")
-        .select(*ALERT_COLUMNS)
-    )
-    return _run(alerts.writeStream.outputMode("append").format("parquet").option("path", run.output), run)
+
+    def alert(new: DataFrame, batch_id: int) -> None:
+        alerts = (
+            new.join(ex, "stock_ex_id")
+            .join(issuers(m.company).select("stock_id", F.col("issuer_name").alias("company_name")), "stock_id")
+            .join(m.stock_listing.select("stock_id", "stock_ex_id", "stock_symbol"), ["stock_id", "stock_ex_id"])
+            .join(m.currency.select("currency_id", "symbol"), "currency_id")
+        )
+        alerts.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(os.path.join(run.output, f"batch={batch_id}"))
+
+    return _new_trades(trades, run, alert)
 
 
 def read_alerts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Alerts committed by the file sink (its log excludes files of uncommitted batches)."""
+    """The alerts of all batches."""
     return spark.read.parquet(run.output).select(*ALERT_COLUMNS)
 
 

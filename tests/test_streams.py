@@ -82,6 +82,17 @@ def test_hourly_stream_restart(spark, staged):
     assert_same(ST.read_snapshot(spark, run, ST.HOURLY).collect(), expected)
 
 
+STREAMS = {"positions": ST.positions_stream}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_state_is_kept_in_tables(spark, tmp_path, name):
+    run = ST.StreamRun.under(str(tmp_path))
+    STREAMS[name](spark, data_dir("sf0.001"), run)
+    assert not os.path.exists(os.path.join(run.checkpoint, "state"))  # a state store holds every key on one executor
+    assert os.path.exists(os.path.join(run.checkpoint, "trade_ids"))
+
+
 def test_a_batch_writes_only_what_it_changes(spark, tmp_path):
     table = ChangeTable(spark, str(tmp_path), ST.DAILY)
     rows = lambda *days: spark.createDataFrame([(1, date(2024, 1, d), n, None, None) for d, n in days], ST.DAILY)
