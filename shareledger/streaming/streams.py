@@ -157,16 +157,18 @@ DAILY = T.StructType([
 
 def daily_volume_stream(spark: SparkSession, landing: str, run: StreamRun, files_per_batch: int | None = None):
     """Per (stock, day) trades, shares and exchange shares, late rows counted in their own day."""
-    trades = trade_stream(spark, landing, files_per_batch).dropDuplicates(["trade_id"])
-    daily = trades.groupBy("stock_id", F.to_date("transaction_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("trades"),
-        F.sum("shares").alias("shares"),
-        F.coalesce(
-            F.sum(F.when(F.col("stock_ex_id").isNotNull(), F.col("shares"))), F.lit(0).cast("decimal(30,6)")
-        ).alias("exchange_shares"),
-    )
-    table = ChangeTable(spark, run.output, DAILY)
-    return _run(daily.writeStream.outputMode("update").foreachBatch(table.write), run)
+    trades = trade_stream(spark, landing, files_per_batch).select("trade_id", "stock_id", "transaction_time", "shares", "stock_ex_id")
+
+    def daily(new: DataFrame) -> DataFrame:
+        return new.groupBy("stock_id", F.to_date("transaction_time").alias("day")).agg(
+            F.count(F.lit(1)).alias("trades"),
+            F.sum("shares").alias("shares"),
+            F.coalesce(
+                F.sum(F.when(F.col("stock_ex_id").isNotNull(), F.col("shares"))), F.lit(0).cast("decimal(30,6)")
+            ).alias("exchange_shares"),
+        )
+
+    return _new_trades(trades, run, _keep_sums(ChangeTable(spark, run.output, DAILY), daily))
 
 
 # -- hourly exchange volume -----------------------------------------------------------------
