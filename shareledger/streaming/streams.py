@@ -284,12 +284,14 @@ def merge_sessions(table: ChangeTable, gap_seconds: int = SESSION_GAP_SECONDS):
 
 def holder_sessions_stream(spark: SparkSession, landing: str, run: StreamRun, files_per_batch: int | None = None):
     """Keep per-holder trading sessions (gaps of at most 30 minutes) current."""
-    trades = trade_stream(spark, landing, files_per_batch).dropDuplicates(["trade_id"])
-    events = trades.select(
-        "transaction_time", F.explode(F.array_distinct(F.array("buyer_id", "seller_id"))).alias("holder_id")
-    ).filter(F.col("holder_id").isNotNull())
-    table = ChangeTable(spark, run.output, SESSIONS)
-    return _run(events.writeStream.outputMode("append").foreachBatch(merge_sessions(table)), run)
+    trades = trade_stream(spark, landing, files_per_batch).select("trade_id", "transaction_time", "buyer_id", "seller_id")
+    merge = merge_sessions(ChangeTable(spark, run.output, SESSIONS))
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        parties = F.explode(F.array_distinct(F.array("buyer_id", "seller_id"))).alias("holder_id")
+        merge(new.select("transaction_time", parties).filter(F.col("holder_id").isNotNull()), batch_id)
+
+    return _new_trades(trades, run, add)
 
 
 def read_snapshot(spark: SparkSession, run: StreamRun, schema: T.StructType) -> DataFrame:

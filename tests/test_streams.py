@@ -82,7 +82,7 @@ def test_hourly_stream_restart(spark, staged):
     assert_same(ST.read_snapshot(spark, run, ST.HOURLY).collect(), expected)
 
 
-STREAMS = {"positions": ST.positions_stream, "daily": ST.daily_volume_stream}
+STREAMS = {"positions": ST.positions_stream, "daily": ST.daily_volume_stream, "sessions": ST.holder_sessions_stream}
 
 
 @pytest.mark.parametrize("name", STREAMS)
