@@ -2,7 +2,8 @@
 
 import os
 import tempfile
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,8 +88,10 @@ STREAMS = {"positions": ST.positions_stream, "daily": ST.daily_volume_stream, "s
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_state_is_kept_in_tables(spark, tmp_path, name):
-    run = ST.StreamRun.under(str(tmp_path))
-    STREAMS[name](spark, data_dir("sf0.001"), run)
+    trades = [(i, 1, datetime(2024, 1, 1, i), Decimal(5), None, None, 7, 8) for i in (1, 2, 2)]
+    spark.createDataFrame(trades, TRADE).write.parquet(str(tmp_path / "landing" / "trade.parquet"))
+    run = ST.StreamRun.under(str(tmp_path / "run"))
+    STREAMS[name](spark, str(tmp_path / "landing"), run)
     assert not os.path.exists(os.path.join(run.checkpoint, "state"))  # a state store holds every key on one executor
     assert os.path.exists(os.path.join(run.checkpoint, "trade_ids"))
 
