@@ -57,3 +57,9 @@ def test_threshold_reaches_the_scan(spark):
 def test_top_k_is_limited_before_the_shuffle(spark):
     text = plan(jobs.top_holders_per_stock(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_short_lines_are_shuffled_once(spark):
+    text = plan(jobs.sale_cost_basis(spark, data_dir("sf0.001")))
+    shuffled = {line for line in text.splitlines() if "hashpartitioning(shareholder_id" in line}
+    assert len(shuffled) == 1, shuffled
