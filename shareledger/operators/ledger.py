@@ -12,9 +12,24 @@ map side, which absorbs hot stocks and busy holders before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: trades, or changes that come from them, in one task at most; sorted or summed up they take some hundred megabytes
+ROWS_A_TASK = 1_000_000
+
+
+def dealt(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+    """``rows``, about ``n`` of them, dealt by ``keys`` to enough tasks for ``ROWS_A_TASK``.
+
+    They stay as they are where the session's own number of tasks is enough.
+    """
+    tasks = math.ceil(n / ROWS_A_TASK)
+    enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows if enough else rows.repartition(tasks, *keys)
+
 
 def unique_trades(trade: DataFrame, *cols: str) -> DataFrame:
     """One row per ``trade_id`` with the given columns (all when none are named)."""
@@ -51,6 +66,29 @@ def flows(trade: DataFrame, before: Column | None = None) -> DataFrame:
     )
 
 
+def moves(trades: DataFrame) -> DataFrame:
+    """(holder_id, stock_id, moved) per party of each trade: shares bought, or sold ones as a negative number.
+
+    NULL parties drop out. One sum of these is a holder's net; it takes half the room of ``legs``.
+    """
+    pair = F.array(
+        F.struct(F.col("buyer_id").alias("holder_id"), F.col("shares").alias("moved")),
+        F.struct(F.col("seller_id").alias("holder_id"), (-F.col("shares")).alias("moved")),
+    )
+    return trades.select("stock_id", F.inline(pair)).filter(F.col("holder_id").isNotNull())
+
+
+def net_flows(trade: DataFrame, before: Column | None = None, n: int = 0) -> DataFrame:
+    """Per (holder_id, stock_id): ``net``, the shares bought less those sold; ``before`` as in ``flows``.
+
+    ``n``, the number of trades if known, bounds what a task sums up.
+    """
+    t = trade if before is None else trade.filter(before)
+    u = unique_trades(t, "stock_id", "shares", "buyer_id", "seller_id")
+    pairs = ["holder_id", "stock_id"]
+    return dealt(moves(u), 2 * n, *pairs).groupBy(*pairs).agg(F.sum("moved").alias("net"))
+
+
 def issuers(company: DataFrame) -> DataFrame:
     """(stock_id, issuer_id, issuer_name) for every company with a stock."""
     return company.filter(F.col("stock_id").isNotNull()).select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.market import Market
-from .ledger import flows, issuers
+from .ledger import flows, issuers, net_flows
 
 POSITION_COLUMNS = ["shareholder_id", "type", "stock_id", "shares"]
 
@@ -29,13 +29,14 @@ def net_positions(fl: DataFrame) -> DataFrame:
     )
 
 
-def present_positions(state: DataFrame, shareholder: DataFrame, company: DataFrame) -> DataFrame:
+def present_positions(state: DataFrame, shareholder: DataFrame, company: DataFrame, *more: str) -> DataFrame:
     """The public positions table from a (shareholder_id, stock_id, net) table.
 
     Unknown holders and stocks of no company drop out; the issuer's own row shows NULL.
+    ``more`` names further columns of ``shareholder`` to keep.
     """
     return (
-        state.join(shareholder.select("shareholder_id", "type"), "shareholder_id")
+        state.join(shareholder.select("shareholder_id", "type", *more), "shareholder_id")
         .join(issuers(company).select("stock_id", "issuer_id"), "stock_id")
         .select(
             "shareholder_id",
@@ -45,16 +46,24 @@ def present_positions(state: DataFrame, shareholder: DataFrame, company: DataFra
             .otherwise(F.col("net"))
             .cast("decimal(20,6)")
             .alias("shares"),
+            *more,
         )
     )
 
 
-def shareholder_positions(m: Market, as_of: dt.datetime | None = None) -> DataFrame:
+def shareholder_positions(m: Market, as_of: dt.datetime | None = None, of: DataFrame | None = None) -> DataFrame:
     """Net shares per (shareholder_id, stock_id); NULL shares on the issuer's own row.
 
-    With ``as_of``, only trades executed strictly before that moment count.
+    With ``as_of``, only trades executed strictly before that moment count. With ``of``, only
+    its ``shareholder_id``s have rows, which get its other columns as well. These meet the
+    holders first, so that positions are dealt by holder once.
     """
-    return present_positions(net_positions(flows(m.trade, _before(as_of))), m.shareholder, m.company)
+    net = F.col("net").cast("decimal(20,6)")
+    state = net_flows(m.trade, _before(as_of)).select(F.col("holder_id").alias("shareholder_id"), "stock_id", net.alias("net"))
+    holders, more = m.shareholder, []
+    if of is not None:
+        holders, more = holders.join(of, "shareholder_id"), [c for c in of.columns if c != "shareholder_id"]
+    return present_positions(state.filter("net <> 0"), holders, m.company, *more)
 
 
 def _before(as_of: dt.datetime | None):
@@ -95,16 +104,15 @@ def stock_stats(m: Market, as_of: dt.datetime | None = None) -> DataFrame:
     return stats_from_flows(flows(m.trade, _before(as_of)), m.company, open_authorizations(m.shares_authorized, as_of))
 
 
-def changed_positions(stored: Callable[[DataFrame], DataFrame], fresh: DataFrame) -> DataFrame:
+def changed_positions(stored: Callable[[DataFrame], DataFrame], fresh: DataFrame, n: int = 0) -> DataFrame:
     """(shareholder_id, stock_id, net, deleted) of every pair that the trades in ``fresh`` touch.
 
     ``stored`` gives the nets so far of the pairs it is asked for. Pairs whose new net is zero
-    are marked as deleted.
+    are marked as deleted. ``n`` is the number of trades, if known.
     """
     pairs = ["shareholder_id", "stock_id"]
-    moved = flows(fresh).withColumnRenamed("holder_id", "shareholder_id")
-    more = F.coalesce("bought", F.lit(0)) - F.coalesce("sold", F.lit(0))
-    net = (F.coalesce("net", F.lit(0)) + more).cast("decimal(20,6)")
+    moved = net_flows(fresh, n=n).select(F.col("holder_id").alias("shareholder_id"), "stock_id", F.col("net").alias("more"))
+    net = (F.coalesce("net", F.lit(0)) + F.coalesce("more", F.lit(0))).cast("decimal(20,6)")
     return moved.join(stored(moved.select(*pairs)), pairs, "left").select(*pairs, net.alias("net")).withColumn(
         "deleted", F.col("net") == 0
     )

@@ -34,13 +34,12 @@ def direct_holder_stakes(m: Market) -> DataFrame:
 
     Ordered by last name, first name and issuer name, NULLs last.
     """
-    pos, stats = shareholder_positions(m), stock_stats(m)
     people = m.direct_holder.select(
         F.col("direct_holder_id").alias("shareholder_id"), "first_name", "last_name"
     )
     return (
-        pos.join(people, "shareholder_id")
-        .join(stats, "stock_id")
+        shareholder_positions(m, of=people)
+        .join(stock_stats(m), "stock_id")
         .join(issuers(m.company), "stock_id")
         .select(
             "first_name",
@@ -58,13 +57,12 @@ def direct_holder_stakes(m: Market) -> DataFrame:
 
 def institutional_stakes(m: Market) -> DataFrame:
     """Company holdings in other companies' stock, as percentages; equal names are dropped."""
-    pos, stats = shareholder_positions(m), stock_stats(m)
     holders = m.company.select(F.col("company_id").alias("shareholder_id"), F.col("name").alias("name_holder"))
     return (
-        pos.filter(F.col("type") == "Company")
-        .join(holders, "shareholder_id")
+        shareholder_positions(m, of=holders)
+        .filter(F.col("type") == "Company")
         .join(issuers(m.company).select("stock_id", F.col("issuer_name").alias("name_company")), "stock_id")
-        .join(stats, "stock_id")
+        .join(stock_stats(m), "stock_id")
         .filter(F.col("name_holder") != F.col("name_company"))
         .select(
             "name_holder",

@@ -63,3 +63,16 @@ def test_short_lines_are_shuffled_once(spark):
     text = plan(jobs.sale_cost_basis(spark, data_dir("sf0.001")))
     shuffled = {line for line in text.splitlines() if "hashpartitioning(shareholder_id" in line}
     assert len(shuffled) == 1, shuffled
+
+
+def test_positions_meet_their_holders_once(spark):
+    with_names = jobs.direct_holder_stakes, jobs.institutional_stakes
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for registries too large to copy to every task
+    try:
+        texts = [plan(job(spark, data_dir("sf0.001"))) for job in with_names]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for text in texts:
+        # positions, the registry and the names; a fourth would be the positions once more
+        assert len([line for line in text.splitlines() if "hashpartitioning(shareholder_id" in line]) <= 3
