@@ -18,6 +18,7 @@ from ..functions.text import name_key
 from ..session import Scratch
 from ..sources.market import Market, table_path
 from ..sources.schema import TRADE
+from .ledger import dealt
 
 TRADE_COLUMNS = [f.name for f in TRADE.fields]
 
@@ -64,8 +65,8 @@ def checked_trades(m: Market, trades: DataFrame | None = None) -> DataFrame:
     return rows.select(*TRADE_COLUMNS, first_failure([("non_positive_shares", F.col("shares") > 0), *known]).alias("reason"))
 
 
-def _valid(checked: DataFrame) -> DataFrame:
-    return checked.filter("reason is null").select(*TRADE_COLUMNS).dropDuplicates(["trade_id"])
+def _valid(checked: DataFrame, n: int) -> DataFrame:
+    return dealt(checked.filter("reason is null").select(*TRADE_COLUMNS), n, "trade_id").dropDuplicates(["trade_id"])
 
 
 def _invalid(checked: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def _invalid(checked: DataFrame) -> DataFrame:
 
 def trade_ingest(m: Market, trades: DataFrame | None = None) -> DataFrame:
     """Trades that pass every ingest rule, one row per trade_id, columns unchanged."""
-    return _valid(checked_trades(m, trades))
+    trades = trades if trades is not None else m.trade
+    return _valid(checked_trades(m, trades), trades.count())
 
 
 def trade_quarantine(m: Market, trades: DataFrame | None = None) -> DataFrame:
@@ -89,7 +91,7 @@ def ingest_trades(m: Market, folder: str) -> DataFrame:
     either table already holds are skipped, so a load can be repeated or resumed after a stop.
     """
     checked = checked_trades(m)
-    for name, rows, schema in [("trade", _valid(checked), TRADE), ("quarantine", _invalid(checked), QUARANTINE)]:
+    for name, rows, schema in [("trade", _valid(checked, m.trade.count()), TRADE), ("quarantine", _invalid(checked), QUARANTINE)]:
         path = table_path(folder, name)
         m.spark.createDataFrame([], schema).write.mode("append").parquet(path)
         known = m.spark.read.schema(schema).parquet(path).select("trade_id")
