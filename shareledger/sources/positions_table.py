@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.ledger import dealt
 from ..operators.positions import changed_positions, present_positions
 from ..streaming.sinks import ChangeTable
 
@@ -40,11 +41,12 @@ class PositionsTable:
         """Merge ``trades`` (repeated deliveries allowed) and return the new version number."""
         version = self.version() + 1
         seen = self.ids.changes(below=version).select("trade_id")
-        fresh = trades.join(seen, "trade_id", "left_anti")
+        n = max(trades.count(), seen.count())  # either side may be the larger one
+        fresh = dealt(trades, n, "trade_id").join(seen, "trade_id", "left_anti")
         # The nets make a merge current. After a stop between the two writes the same version is
         # made again, from the ids before it.
         self.ids.write(fresh.select("trade_id").distinct(), version)
-        self.nets.write(changed_positions(lambda pairs: self.nets.read(version, of=pairs), fresh), version)
+        self.nets.write(changed_positions(lambda pairs: self.nets.read(version, of=pairs), fresh, n), version)
         return version
 
     def positions(self, shareholder: DataFrame, company: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import pytest
 
-from shareledger.operators import changes, quality, registry
+from pyspark.sql import functions as F
+
+from shareledger.operators import changes, ledger, positions, quality, registry
 from shareledger.sources.market import load_market, table_path
+from shareledger.sources.positions_table import PositionsTable
 
 from .conftest import data_dir
 
@@ -81,3 +84,21 @@ def test_names_that_collide(spark):
 def test_tables_are_views(spark, root):
     load_market(spark, root).register_views(["place"])
     assert spark.table("place").count() == 300
+
+
+def test_more_trades_take_more_tasks(spark, root, tmp_path, monkeypatch):
+    m = load_market(spark, root)
+    expected = {tuple(r) for r in positions.shareholder_positions(m).collect()}
+    trades = m.trade.count()
+    monkeypatch.setattr(ledger, "ROWS_A_TASK", trades // 20)
+    assert quality.trade_ingest(m).rdd.getNumPartitions() >= 20
+    table = PositionsTable(spark, str(tmp_path))
+    early = F.col("transaction_time") < "2024-01-01"
+    table.merge(m.trade.filter(early))
+    table.merge(m.trade.filter(~early))
+    table.merge(m.trade.filter(~early))
+    now = table.positions(m.shareholder, m.company)
+    rows = now.collect()
+    assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
+    # a task writes a file
+    assert len(spark.read.parquet(str(tmp_path / "nets" / "batch=1")).inputFiles()) >= 20
